@@ -34,5 +34,6 @@ def trip_minutes(pickup: Column | str = PICKUP, dropoff: Column | str = DROPOFF)
     """Dropoff minus pickup in minutes, exact to the microsecond; NULL if either is NULL."""
     pickup = F.col(pickup) if isinstance(pickup, str) else pickup
     dropoff = F.col(dropoff) if isinstance(dropoff, str) else dropoff
-    micros = F.unix_micros(dropoff.cast("timestamp")) - F.unix_micros(pickup.cast("timestamp"))
-    return micros / F.lit(60_000_000.0)
+    # timestamp_diff on timestamp_ntz counts wall-clock time; a cast to a zoned
+    # timestamp would lose or gain an hour across a daylight-saving change.
+    return F.timestamp_diff("MICROSECOND", pickup, dropoff) / F.lit(60_000_000.0)

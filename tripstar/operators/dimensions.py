@@ -21,7 +21,7 @@ from tripstar.functions.calendar import calendar_parts
 from tripstar.functions.labels import label
 from tripstar.functions.values import normalized_double
 from tripstar.model import DATETIME_COLUMNS, DATETIME_ID, DROPOFF, PICKUP, ValueDimension
-from tripstar.operators.numbering import number_rows
+from tripstar.operators.numbering import number_rows, number_rows_counted
 
 
 def key_value(df: DataFrame, key: str):
@@ -71,6 +71,15 @@ def new_datetime_members(
     stored: DataFrame | None = None,
     after: int = 0,
 ) -> DataFrame:
+    """Pairs of ``df`` not in ``stored``, numbered after ``after``, with ten calendar parts."""
+    return new_datetime_members_counted(df, stored, after)[0]
+
+
+def new_datetime_members_counted(
+    df: DataFrame,
+    stored: DataFrame | None = None,
+    after: int = 0,
+) -> tuple[DataFrame, int]:
     """Pairs of ``df`` not in ``stored``, numbered after ``after``, with ten calendar parts.
 
     Pass ``stored=None`` to add every pair of the load, as a per-load
@@ -81,7 +90,7 @@ def new_datetime_members(
         old = stored.select(F.col(PICKUP).alias("__p"), F.col(DROPOFF).alias("__d"))
         cond = (F.col(PICKUP) == F.col("__p")) & F.col(DROPOFF).eqNullSafe(F.col("__d"))
         pairs = pairs.join(old, cond, "left_anti")
-    numbered = number_rows(
+    numbered, n = number_rows_counted(
         pairs, [F.col(PICKUP).asc_nulls_last(), F.col(DROPOFF).asc_nulls_last()], DATETIME_ID, after
     )
-    return with_calendar(numbered).select(*DATETIME_COLUMNS)
+    return with_calendar(numbered).select(*DATETIME_COLUMNS), n

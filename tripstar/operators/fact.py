@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tripstar.functions.values import normalized_double
 from tripstar.model import DROPOFF, PICKUP, TRIP_ID
-from tripstar.operators.numbering import number_rows
+from tripstar.operators.numbering import number_rows_counted
 
 
 def fact_order(df: DataFrame, leading: list[str] | None = None) -> list[Column]:
@@ -30,4 +30,9 @@ def fact_order(df: DataFrame, leading: list[str] | None = None) -> list[Column]:
 
 def new_fact_rows(rows: DataFrame, after: int = 0, leading: list[str] | None = None) -> DataFrame:
     """The load's rows, duplicates kept, with tripID = after+1 .. after+N in :func:`fact_order`."""
-    return number_rows(rows, fact_order(rows, leading), TRIP_ID, after)
+    return new_fact_rows_counted(rows, after, leading)[0]
+
+
+def new_fact_rows_counted(rows: DataFrame, after: int = 0, leading: list[str] | None = None) -> tuple[DataFrame, int]:
+    """:func:`new_fact_rows` and the number of rows."""
+    return number_rows_counted(rows, fact_order(rows, leading), TRIP_ID, after)

@@ -8,22 +8,25 @@ A global ``row_number()`` over an unpartitioned window runs in one task, and
    be split across partitions (identical rows are interchangeable, so which
    copy gets which ID does not matter);
 2. sorts each partition and records each row's partition and position, then
-   checkpoints the result so that partition boundaries are fixed (the range
-   boundaries come from a sample and would differ on recomputation);
-3. counts rows per partition (one row per partition, so broadcasting the
-   running offsets is bounded by the partition count, not by the data);
+   writes the result to the shared work folder, so that partition boundaries
+   are fixed (the range boundaries come from a sample and would differ on
+   recomputation) and a lost executor cannot change them;
+3. counts rows per partition (one row per partition, so the running offsets
+   are bounded by the partition count, not by the data, and safe to
+   broadcast);
 4. adds partition offset, in-partition position and the starting offset.
 
-Every step is a built-in DataFrame operation; no row passes through Python
-or the driver.
+Every step is a built-in DataFrame operation; no data row passes through
+Python or the driver, only one count per partition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripstar.session import ensure_checkpoint_dir
+from tripstar.session import work_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 _TIE = "__tie"
@@ -47,27 +50,46 @@ def number_rows(
     IDs in an unspecified order.  ``after`` is the high-water mark of the
     target table (0 when empty).  IDs are ``bigint``.
     """
+    return number_rows_counted(df, order_by, id_col, after, partitions)[0]
+
+
+def number_rows_counted(
+    df: DataFrame,
+    order_by: list[Column],
+    id_col: str,
+    after: int = 0,
+    partitions: int | None = None,
+) -> tuple[DataFrame, int]:
+    """:func:`number_rows` and the number of rows it numbers."""
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
-    staged = (
+    staged_path = work_dir(spark, "numbering")
+    (
         df.withColumn(_TIE, F.monotonically_increasing_id())
         .repartitionByRange(max(1, partitions), *order_by, F.col(_TIE).asc())
         .sortWithinPartitions(*order_by, F.col(_TIE).asc())
         .withColumn(_POS, F.monotonically_increasing_id())
         .drop(_TIE)
-        .checkpoint(eager=True)
+        .write.parquet(staged_path)
     )
+    staged_schema = T.StructType(df.schema.fields + [T.StructField(_POS, T.LongType())])
+    staged = spark.read.schema(staged_schema).parquet(staged_path)
     part = F.shiftright(F.col(_POS), _POSITION_BITS)
     position = F.col(_POS).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    counts = staged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_COUNT))
-    running = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(running), F.lit(0)).alias(_OFFSET))
-    numbered = staged.withColumn(_PART, part).join(F.broadcast(offsets), _PART)
+    # One row per range partition: a bounded list, whatever the data size.
+    counts = staged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_COUNT)).orderBy(_PART).collect()
+    offsets, total = [], 0
+    for row in counts:
+        offsets.append((row[_PART], total))
+        total += row[_COUNT]
+    if not offsets:
+        return staged.select(*cols, F.lit(None).cast("bigint").alias(id_col)), 0
+    offset_df = spark.createDataFrame(offsets, f"{_PART} bigint, {_OFFSET} bigint")
+    numbered = staged.withColumn(_PART, part).join(F.broadcast(offset_df), _PART)
     new_id = F.lit(int(after)).cast("bigint") + F.col(_OFFSET) + position + F.lit(1)
-    return numbered.select(*cols, new_id.alias(id_col))
+    return numbered.select(*cols, new_id.alias(id_col)), total
 
 
 def last_id(df: DataFrame | None, id_col: str) -> int:

@@ -50,11 +50,11 @@ from tripstar.model import (
 from tripstar.operators.dimensions import (
     build_dimension,
     key_value,
-    new_datetime_members,
+    new_datetime_members_counted,
     number_members,
     with_calendar,
 )
-from tripstar.operators.fact import new_fact_rows
+from tripstar.operators.fact import new_fact_rows, new_fact_rows_counted
 from tripstar.operators.numbering import number_rows
 from tripstar.operators.star import labelled_star_view, star_view
 from tripstar.sources import fs
@@ -97,6 +97,42 @@ class LoadResult:
     new_datetime_members: int = 0
 
 
+class DimensionStore:
+    """Versions of one value dimension below ``root``/<table>/loaded=<version>/.
+
+    A merge writes a new version next to the stored one and never replaces
+    it in place, so the stored dimension stays readable until the merged one
+    is completely written; the caller decides which version is current.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, spec: ValueDimension):
+        self.spark = spark
+        self.spec = spec
+        self.base = f"{root.rstrip('/')}/{spec.table}"
+
+    def version_path(self, version: str) -> str:
+        return f"{self.base}/{VERSION}={version}"
+
+    def read(self, version: str) -> DataFrame:
+        """A stored version; raises when it is missing or unreadable."""
+        return self.spark.read.parquet(self.version_path(version)).select(*self.spec.columns)
+
+    def write(self, dim: DataFrame, version: str) -> None:
+        (
+            dim.withColumn(VERSION, F.lit(version))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(VERSION)
+            .parquet(self.base)
+        )
+
+    def merge(self, rows: DataFrame, version: str, previous: str | None) -> DataFrame:
+        """Unite ``rows``' members with version ``previous`` (none: first load), write and return ``version``."""
+        stored = self.read(previous) if previous is not None else None
+        self.write(build_dimension(rows, self.spec, stored), version)
+        return self.read(version)
+
+
 class Warehouse:
     """The star schema stored below ``root``."""
 
@@ -162,7 +198,7 @@ class Warehouse:
             if not months:
                 return None
             as_of = months[-1]
-        return self.spark.read.parquet(self._partition_path(spec.table, VERSION, as_of)).select(*spec.columns)
+        return DimensionStore(self.spark, self.root, spec).read(as_of)
 
     def dimensions(self) -> dict[str, DataFrame]:
         months = self.finished_months()
@@ -221,19 +257,16 @@ class Warehouse:
         prev = done[-1] if done else None
         members = {}
         for spec in VALUE_DIMENSIONS:
-            stored = self.dimension(spec, prev) if prev else None
-            self._write_partition(build_dimension(rows, spec, stored), spec.table, VERSION, month)
-            members[spec.name] = self.dimension(spec, month).count()
+            members[spec.name] = DimensionStore(self.spark, self.root, spec).merge(rows, month, prev).count()
 
         dt_after = max([r["last_datetime_id"] or 0 for r in log], default=0)
         stored_pairs = self.datetime_dim(done) if (skip_stored_pairs and done) else None
-        self._write_partition(new_datetime_members(rows, stored_pairs, dt_after), DATETIME_TABLE, MONTH, month)
-        new_pairs = self._read_partitions(DATETIME_TABLE, MONTH, [month]).count()
+        members_df, new_pairs = new_datetime_members_counted(rows, stored_pairs, dt_after)
+        self._write_partition(members_df, DATETIME_TABLE, MONTH, month)
 
         trip_after = max([r["last_trip_id"] or 0 for r in log], default=0)
-        fact_rows = new_fact_rows(rows.drop(MONTH).withColumn(MONTH, F.lit(month)), trip_after)
+        fact_rows, trips = new_fact_rows_counted(rows.drop(MONTH).withColumn(MONTH, F.lit(month)), trip_after)
         self._write_partition(fact_rows.drop(MONTH), FACT_TABLE, MONTH, month, self.max_rows_per_file)
-        trips = self._read_partitions(FACT_TABLE, MONTH, [month]).count()
 
         result = LoadResult(
             month,
