@@ -367,10 +367,10 @@ def peak_hour_per_zone(trips: DataFrame) -> DataFrame:
 
 PEAK_HOUR_PER_ZONE_SQL = """
 SELECT PULocationID, peak_hour, n_trips, zone_trips FROM (
-  SELECT PULocationID, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS peak_hour, count(*) AS n_trips,
-         sum(count(*)) OVER (PARTITION BY PULocationID) AS zone_trips,
-         row_number() OVER (PARTITION BY PULocationID ORDER BY count(*) DESC, hour(tpep_pickup_datetime)) AS r
-  FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2) WHERE r = 1
+  SELECT PULocationID, peak_hour, n_trips, sum(n_trips) OVER (PARTITION BY PULocationID) AS zone_trips,
+         row_number() OVER (PARTITION BY PULocationID ORDER BY n_trips DESC, peak_hour) AS r
+  FROM (SELECT PULocationID, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS peak_hour, count(*) AS n_trips
+        FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2)) WHERE r = 1
 """
 
 

@@ -22,7 +22,9 @@ from tripstar.model import (
     DIMENSIONS_BY_NAME,
     DROPOFF,
     MONTH,
+    PAYMENT_TYPE,
     PICKUP,
+    RATE_CODE,
     STAR_COLUMNS,
     TRIP_COLUMNS,
     TRIP_ID,
@@ -489,3 +491,213 @@ def preview_new_members(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
         .select(MONTH, "dimension", "rank", "value")
     )
 
+
+
+# ------------------------------------------------------ reference SQL
+# DuckDB statements of the same results over views trip_records,
+# trip_text_rows and file_manifest.  Building blocks first.
+_FACT_ORDER_SQL = ", ".join(
+    [
+        "tpep_pickup_datetime NULLS LAST",
+        "tpep_dropoff_datetime NULLS LAST",
+        "VendorID NULLS LAST",
+        "passenger_count NULLS LAST",
+        "CASE WHEN trip_distance = 0 THEN 0.0 ELSE trip_distance END NULLS LAST",
+        "RatecodeID NULLS LAST",
+        "store_and_fwd_flag NULLS LAST",
+        "PULocationID NULLS LAST",
+        "DOLocationID NULLS LAST",
+        "payment_type NULLS LAST",
+    ]
+    + [
+        f"CASE WHEN {c} = 0 THEN 0.0 ELSE {c} END NULLS LAST"
+        for c in (
+            "fare_amount",
+            "extra",
+            "mta_tax",
+            "tip_amount",
+            "tolls_amount",
+            "improvement_surcharge",
+            "total_amount",
+            "congestion_surcharge",
+        )
+    ]
+)
+FACT_TABLE_SQL = f"""
+SELECT *, row_number() OVER (ORDER BY source_month, {_FACT_ORDER_SQL}) AS tripID FROM trip_records
+"""
+
+
+def _value_dim_sql(key: str, id_col: str, labels: dict[int, str] | None = None, name: str | None = None) -> str:
+    value = f"CASE WHEN {key} = 0 THEN 0.0 ELSE {key} END" if key == "trip_distance" else key
+    label_sql = ""
+    if labels:
+        cases = " ".join(f"WHEN {key} = {code} THEN '{text}'" for code, text in labels.items())
+        label_sql = f", CASE {cases} ELSE 'Other' END AS {name}"
+    return (
+        f"SELECT {key}, row_number() OVER (ORDER BY {key}) AS {id_col}{label_sql} "
+        f"FROM (SELECT DISTINCT {value} AS {key} FROM trip_records WHERE {key} IS NOT NULL)"
+    )
+
+
+RATE_CODE_DIM_SQL = _value_dim_sql("RatecodeID", "rate_code_id", RATE_CODE.labels, "rate_code_name")
+PAYMENT_TYPE_DIM_SQL = _value_dim_sql("payment_type", "payment_type_id", PAYMENT_TYPE.labels, "payment_type_name")
+PASSENGER_COUNT_DIM_SQL = _value_dim_sql("passenger_count", "passenger_count_id")
+TRIP_DISTANCE_DIM_SQL = _value_dim_sql("trip_distance", "trip_distance_id")
+
+_CALENDAR_SQL = ", ".join(
+    f"CAST({fn}({col}){plus} AS INTEGER) AS {prefix}_{part}"
+    for prefix, col in (("pick", "tpep_pickup_datetime"), ("drop", "tpep_dropoff_datetime"))
+    for part, fn, plus in (
+        ("year", "year", ""),
+        ("month", "month", ""),
+        ("day", "day", ""),
+        ("hour", "hour", ""),
+        ("weekday", "dayofweek", " + 1"),
+    )
+)
+DATETIME_DIM_SQL = f"""
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
+       row_number() OVER (ORDER BY first_month, tpep_pickup_datetime, tpep_dropoff_datetime NULLS LAST) AS datetime_id,
+       {_CALENDAR_SQL}, first_month AS source_month
+FROM (SELECT tpep_pickup_datetime, tpep_dropoff_datetime, min(source_month) AS first_month
+      FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2)
+"""
+DATETIME_PER_LOAD_SQL = f"""
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime,
+       row_number() OVER (ORDER BY source_month, tpep_pickup_datetime, tpep_dropoff_datetime NULLS LAST) AS datetime_id,
+       {_CALENDAR_SQL}
+FROM (SELECT DISTINCT source_month, tpep_pickup_datetime, tpep_dropoff_datetime
+      FROM trip_records WHERE tpep_pickup_datetime IS NOT NULL)
+"""
+_DT_COLUMNS_SQL = "tpep_pickup_datetime, tpep_dropoff_datetime, datetime_id, " + ", ".join(
+    f"{p}_{c}" for p in ("pick", "drop") for c in ("year", "month", "day", "hour", "weekday")
+)
+DIM_DATETIME_SQL = f"SELECT {_DT_COLUMNS_SQL} FROM ({DATETIME_DIM_SQL})"
+DIM_DATETIME_PER_LOAD_SQL = f"SELECT {_DT_COLUMNS_SQL} FROM ({DATETIME_PER_LOAD_SQL})"
+
+_TRIP_COLUMNS_SQL = ", ".join(TRIP_COLUMNS)
+FACT_LOAD_SQL = f"SELECT {_TRIP_COLUMNS_SQL}, tripID FROM ({FACT_TABLE_SQL})"
+LOAD_MONTH_SQL = f"SELECT {_TRIP_COLUMNS_SQL}, tripID FROM ({FACT_TABLE_SQL}) WHERE source_month = '2024-12'"
+
+_STAR_WITH_SQL = f"""
+WITH fact AS ({FACT_TABLE_SQL}),
+pc AS ({PASSENGER_COUNT_DIM_SQL}),
+td AS ({TRIP_DISTANCE_DIM_SQL}),
+rc AS ({RATE_CODE_DIM_SQL}),
+pt AS ({PAYMENT_TYPE_DIM_SQL}),
+dt AS ({DATETIME_DIM_SQL}),
+star AS (
+  SELECT f.tripID, f.VendorID, dt.datetime_id, pc.passenger_count_id, td.trip_distance_id, rc.rate_code_id,
+         f.store_and_fwd_flag, f.PULocationID, f.DOLocationID, pt.payment_type_id, f.fare_amount, f.extra,
+         f.mta_tax, f.tip_amount, f.tolls_amount, f.improvement_surcharge, f.total_amount,
+         f.source_month, dt.pick_year, dt.pick_month, dt.pick_day, dt.pick_hour, dt.pick_weekday,
+         pt.payment_type_name, rc.rate_code_name
+  FROM fact f
+  LEFT JOIN pc ON f.passenger_count = pc.passenger_count
+  LEFT JOIN dt ON f.tpep_pickup_datetime = dt.tpep_pickup_datetime
+              AND f.tpep_dropoff_datetime = dt.tpep_dropoff_datetime
+  LEFT JOIN pt ON f.payment_type = pt.payment_type
+  LEFT JOIN rc ON f.RatecodeID = rc.RatecodeID
+  LEFT JOIN td ON f.trip_distance = td.trip_distance)
+"""
+STAR_VIEW_SQL = _STAR_WITH_SQL + "SELECT " + ", ".join(STAR_COLUMNS) + " FROM star"
+STAR_TABLE_SNAPSHOT_SQL = STAR_VIEW_SQL
+LABELLED_STAR_VIEW_SQL = (
+    _STAR_WITH_SQL
+    + "SELECT tripID, datetime_id, pick_year, pick_month, pick_day, pick_hour, pick_weekday, "
+    "payment_type_name, rate_code_name, total_amount FROM star"
+)
+MONTH_RECONCILIATION_SQL = (
+    _STAR_WITH_SQL
+    + """
+, src AS (SELECT source_month, count(*) AS n, sum(total_amount) AS total FROM trip_records GROUP BY 1),
+fc AS (SELECT source_month, count(*) AS n, sum(total_amount) AS total FROM fact GROUP BY 1),
+sc AS (SELECT source_month, count(*) AS n, count(*) FILTER (WHERE datetime_id IS NULL) AS nd FROM star GROUP BY 1)
+SELECT src.source_month, src.n AS source_rows, fc.n AS fact_rows, sc.n AS star_rows,
+       sc.nd AS null_datetime_rows, src.total AS source_total, fc.total AS fact_total
+FROM src JOIN fc USING (source_month) JOIN sc USING (source_month)
+"""
+)
+UNMATCHED_STAR_ROWS_SQL = (
+    _STAR_WITH_SQL
+    + " UNION ALL ".join(
+        f"SELECT source_month, '{c}' AS id_column, count(*) FILTER (WHERE {c} IS NULL) AS n_rows FROM star GROUP BY 1"
+        for c in ID_COLUMNS
+    )
+)
+TRIP_LINEAGE_SQL = f"SELECT tripID, 'yellow_tripdata_' || source_month || '.parquet' AS file_name FROM ({FACT_TABLE_SQL})"
+HIGH_WATER_MARKS_SQL = f"""
+SELECT 'fact_table' AS table_name, count(*) AS max_id FROM trip_records
+UNION ALL SELECT 'datetime_dim', count(*) FROM ({DATETIME_DIM_SQL})
+UNION ALL SELECT 'rate_code_dim', count(*) FROM ({RATE_CODE_DIM_SQL})
+UNION ALL SELECT 'payment_type_dim', count(*) FROM ({PAYMENT_TYPE_DIM_SQL})
+UNION ALL SELECT 'passenger_count_dim', count(*) FROM ({PASSENGER_COUNT_DIM_SQL})
+UNION ALL SELECT 'trip_distance_dim', count(*) FROM ({TRIP_DISTANCE_DIM_SQL})
+"""
+RERUN_LOADED_MONTH_SQL = f"""
+SELECT table_name, max_id AS n_rows, max_id FROM ({HIGH_WATER_MARKS_SQL})
+"""
+UPLOAD_BATCHES_SQL = f"""
+SELECT source_month, batch, count(*) AS n_rows, min(tripID) AS first_trip_id, max(tripID) AS last_trip_id
+FROM (SELECT source_month, tripID,
+             CAST(floor((tripID - min(tripID) OVER (PARTITION BY source_month)) / 500000) AS BIGINT) AS batch
+      FROM ({FACT_TABLE_SQL}))
+GROUP BY 1, 2
+"""
+ORPHAN_DATETIME_MEMBERS_SQL = f"""
+SELECT d.datetime_id, d.tpep_pickup_datetime, d.source_month,
+       (SELECT count(*) FROM trip_records t
+        WHERE t.tpep_pickup_datetime = d.tpep_pickup_datetime AND t.tpep_dropoff_datetime IS NULL) AS n_trips
+FROM ({DATETIME_DIM_SQL}) d WHERE d.tpep_dropoff_datetime IS NULL
+"""
+STAR_FANOUT_CHECK_SQL = f"""
+WITH per_load AS (SELECT tpep_pickup_datetime, tpep_dropoff_datetime, count(*) AS k
+                  FROM (SELECT DISTINCT source_month, tpep_pickup_datetime, tpep_dropoff_datetime FROM trip_records
+                        WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL)
+                  GROUP BY 1, 2)
+SELECT t.source_month, count(*) AS fact_rows, count(*) AS star_rows, sum(coalesce(p.k, 1)) AS star_rows_per_load,
+       sum(coalesce(p.k, 1)) - count(*) AS extra_rows
+FROM trip_records t LEFT JOIN per_load p
+  ON t.tpep_pickup_datetime = p.tpep_pickup_datetime AND t.tpep_dropoff_datetime = p.tpep_dropoff_datetime
+GROUP BY 1
+"""
+PREVIEW_NEW_MEMBERS_SQL = """
+SELECT source_month, dimension, CAST(rank AS INTEGER) AS rank, value FROM (
+  SELECT source_month, dimension, value,
+         row_number() OVER (PARTITION BY source_month, dimension ORDER BY value) AS rank
+  FROM (SELECT DISTINCT source_month, 'rate_code' AS dimension, CAST(RatecodeID AS DOUBLE) AS value
+        FROM trip_records WHERE RatecodeID IS NOT NULL
+        UNION SELECT DISTINCT source_month, 'payment_type', CAST(payment_type AS DOUBLE)
+        FROM trip_records WHERE payment_type IS NOT NULL
+        UNION SELECT DISTINCT source_month, 'passenger_count', CAST(passenger_count AS DOUBLE)
+        FROM trip_records WHERE passenger_count IS NOT NULL
+        UNION SELECT DISTINCT source_month, 'trip_distance', CASE WHEN trip_distance = 0 THEN 0.0 ELSE trip_distance END
+        FROM trip_records WHERE trip_distance IS NOT NULL))
+WHERE rank <= 5
+"""
+DIMENSION_CREATE_SQL = """
+SELECT PULocationID, row_number() OVER (ORDER BY PULocationID) AS PULocationID_id
+FROM (SELECT DISTINCT PULocationID FROM trip_records WHERE source_month = '2024-01' AND PULocationID IS NOT NULL)
+"""
+DIMENSION_MERGE_SQL = _value_dim_sql("payment_type", "payment_type_id", PAYMENT_TYPE.labels, "payment_type_name").replace(
+    "WHERE payment_type IS NOT NULL", "WHERE payment_type IS NOT NULL AND source_month IN ('2024-01', '2024-02')"
+)
+MEMBER_RENUMBERING_SQL = " UNION ALL ".join(
+    f"""
+SELECT m.source_month, '{name}' AS dimension, CAST(f.v AS DOUBLE) AS value,
+       (SELECT count(*) FROM ({first}) g WHERE g.first_month < m.source_month AND g.v <= f.v) AS old_id,
+       (SELECT count(*) FROM ({first}) g WHERE g.first_month <= m.source_month AND g.v <= f.v) AS new_id
+FROM ({first}) f JOIN (SELECT DISTINCT source_month FROM trip_records) m ON f.first_month < m.source_month
+WHERE (SELECT count(*) FROM ({first}) g WHERE g.first_month = m.source_month AND g.v < f.v) > 0
+"""
+    for name, first in (
+        (spec.name, f"SELECT {val} AS v, min(source_month) AS first_month FROM trip_records WHERE {spec.key} IS NOT NULL GROUP BY 1")
+        for spec, val in (
+            (RATE_CODE, "RatecodeID"),
+            (PAYMENT_TYPE, "payment_type"),
+            (DIMENSIONS_BY_NAME["passenger_count"], "passenger_count"),
+            (DIMENSIONS_BY_NAME["trip_distance"], "CASE WHEN trip_distance = 0 THEN 0.0 ELSE trip_distance END"),
+        )
+    )
+)
