@@ -21,7 +21,7 @@ from tripstar.functions.calendar import calendar_parts
 from tripstar.functions.labels import label
 from tripstar.functions.values import normalized_double
 from tripstar.model import DATETIME_COLUMNS, DATETIME_ID, DROPOFF, PICKUP, ValueDimension
-from tripstar.operators.numbering import number_rows, number_rows_counted
+from tripstar.operators.numbering import number_rows, number_rows_counted, number_within_groups
 
 
 def key_value(df: DataFrame, key: str):
@@ -75,6 +75,28 @@ def new_datetime_members(
     return new_datetime_members_counted(df, stored, after)[0]
 
 
+def pickup_months_filter(df: DataFrame):
+    """A pushed-down filter keeping stored members whose pickup falls in a month the load has.
+
+    Only those members can equal one of the load's pairs.  Stored members
+    are written sorted by pickup, so Parquet row-group statistics skip the
+    rest of the history; the list has one entry per calendar month present
+    in the load, so it stays small.
+    """
+    months = [
+        r[0]
+        for r in df.where(F.col(PICKUP).isNotNull())
+        .select(F.date_format(PICKUP, "yyyy-MM").alias("m"))
+        .distinct()
+        .collect()
+    ]
+    cond = F.lit(False)
+    for month in months:
+        lo = F.to_timestamp_ntz(F.lit(f"{month}-01 00:00:00"))
+        cond = cond | ((F.col(PICKUP) >= lo) & (F.col(PICKUP) < F.add_months(lo, 1).cast("timestamp_ntz")))
+    return cond
+
+
 def new_datetime_members_counted(
     df: DataFrame,
     stored: DataFrame | None = None,
@@ -87,10 +109,58 @@ def new_datetime_members_counted(
     """
     pairs = datetime_pairs(df)
     if stored is not None:
-        old = stored.select(F.col(PICKUP).alias("__p"), F.col(DROPOFF).alias("__d"))
+        old = stored.where(pickup_months_filter(df)).select(F.col(PICKUP).alias("__p"), F.col(DROPOFF).alias("__d"))
         cond = (F.col(PICKUP) == F.col("__p")) & F.col(DROPOFF).eqNullSafe(F.col("__d"))
         pairs = pairs.join(old, cond, "left_anti")
     numbered, n = number_rows_counted(
         pairs, [F.col(PICKUP).asc_nulls_last(), F.col(DROPOFF).asc_nulls_last()], DATETIME_ID, after
     )
     return with_calendar(numbered).select(*DATETIME_COLUMNS), n
+
+
+_GROUP, _LONG, _DOUBLE = "__dim", "__long", "__double"
+
+
+def _is_double(df: DataFrame, key: str) -> bool:
+    return isinstance(df.schema[key].dataType, (T.DoubleType, T.FloatType))
+
+
+def build_value_dimensions(
+    df: DataFrame,
+    specs: list[ValueDimension],
+    stored: dict[str, DataFrame] | None = None,
+) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Several numeric value dimensions of one load, numbered in a single pass.
+
+    Returns each dimension (as :func:`build_dimension` would) and its member
+    count.  The members of all dimensions are tagged with the dimension's
+    name and numbered together with IDs restarting per dimension.
+    """
+    parts = []
+    for spec in specs:
+        members = value_members(df, spec.key)
+        if stored and stored.get(spec.name) is not None:
+            members = members.unionByName(value_members(stored[spec.name], spec.key))
+        is_double = _is_double(df, spec.key)
+        parts.append(
+            members.select(
+                F.lit(spec.name).alias(_GROUP),
+                (F.lit(None) if is_double else F.col(spec.key)).cast("bigint").alias(_LONG),
+                (F.col(spec.key) if is_double else F.lit(None)).cast("double").alias(_DOUBLE),
+            )
+        )
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    numbered, counts = number_within_groups(
+        union.distinct(), _GROUP, [F.col(_LONG).asc_nulls_last(), F.col(_DOUBLE).asc_nulls_last()], "__id"
+    )
+    dims = {}
+    for spec in specs:
+        dtype = df.schema[spec.key].dataType
+        source = _DOUBLE if _is_double(df, spec.key) else _LONG
+        cols = [F.col(source).cast(dtype).alias(spec.key), F.col("__id").alias(spec.id_col)]
+        if spec.label_col:
+            cols.append(label(F.col(source), spec.labels).alias(spec.label_col))
+        dims[spec.name] = numbered.where(F.col(_GROUP) == spec.name).select(*cols)
+    return dims, {spec.name: counts.get(spec.name, 0) for spec in specs}

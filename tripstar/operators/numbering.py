@@ -61,15 +61,37 @@ def number_rows_counted(
     partitions: int | None = None,
 ) -> tuple[DataFrame, int]:
     """:func:`number_rows` and the number of rows it numbers."""
+    numbered, counts = _number(df, order_by, id_col, after, partitions, None)
+    return numbered, counts.get(None, 0)
+
+
+def number_within_groups(
+    df: DataFrame,
+    group_col: str,
+    order_by: list[Column],
+    id_col: str,
+    partitions: int | None = None,
+) -> tuple[DataFrame, dict]:
+    """IDs 1..N restarting in each value of ``group_col``, and the row count per group.
+
+    One range partitioning serves all groups, so several small numberings
+    (such as the four value dimensions of a load) cost one pass.  The
+    groups should be few: one offset is kept per group and partition.
+    """
+    return _number(df, order_by, id_col, 0, partitions, group_col)
+
+
+def _number(df, order_by, id_col, after, partitions, group_col):
     spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
+    lead = [F.col(group_col).asc_nulls_last()] if group_col else []
     staged_path = work_dir(spark, "numbering")
     (
         df.withColumn(_TIE, F.monotonically_increasing_id())
-        .repartitionByRange(max(1, partitions), *order_by, F.col(_TIE).asc())
-        .sortWithinPartitions(*order_by, F.col(_TIE).asc())
+        .repartitionByRange(max(1, partitions), *lead, *order_by, F.col(_TIE).asc())
+        .sortWithinPartitions(*lead, *order_by, F.col(_TIE).asc())
         .withColumn(_POS, F.monotonically_increasing_id())
         .drop(_TIE)
         .write.parquet(staged_path)
@@ -77,19 +99,29 @@ def number_rows_counted(
     staged_schema = T.StructType(df.schema.fields + [T.StructField(_POS, T.LongType())])
     staged = spark.read.schema(staged_schema).parquet(staged_path)
     part = F.shiftright(F.col(_POS), _POSITION_BITS)
-    position = F.col(_POS).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
-    # One row per range partition: a bounded list, whatever the data size.
-    counts = staged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias(_COUNT)).orderBy(_PART).collect()
-    offsets, total = [], 0
-    for row in counts:
-        offsets.append((row[_PART], total))
-        total += row[_COUNT]
+    keys = [part.alias(_PART)] + ([F.col(group_col)] if group_col else [])
+    # One row per range partition (and group): a bounded list, whatever the data size.
+    rows = staged.groupBy(*keys).agg(F.min(_POS).alias("__first"), F.count(F.lit(1)).alias(_COUNT)).collect()
+    rows.sort(key=lambda r: r[_PART])
+    offsets, totals = [], {}
+    for row in rows:
+        g = row[group_col] if group_col else None
+        # Rows of a group within a partition are contiguous; the first one's
+        # position is subtracted so the group's numbering starts at its offset.
+        first = row["__first"] & ((1 << _POSITION_BITS) - 1)
+        offsets.append((row[_PART], g, totals.get(g, 0) - first))
+        totals[g] = totals.get(g, 0) + row[_COUNT]
     if not offsets:
-        return staged.select(*cols, F.lit(None).cast("bigint").alias(id_col)), 0
-    offset_df = spark.createDataFrame(offsets, f"{_PART} bigint, {_OFFSET} bigint")
-    numbered = staged.withColumn(_PART, part).join(F.broadcast(offset_df), _PART)
+        return staged.select(*cols, F.lit(None).cast("bigint").alias(id_col)), {}
+    gtype = dict(df.dtypes)[group_col] if group_col else "string"
+    offset_df = spark.createDataFrame(offsets, f"__opart bigint, __g {gtype}, {_OFFSET} bigint")
+    cond = F.col(_PART) == F.col("__opart")
+    if group_col:
+        cond = cond & F.col(group_col).eqNullSafe(F.col("__g"))
+    numbered = staged.withColumn(_PART, part).join(F.broadcast(offset_df), cond)
+    position = F.col(_POS).bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     new_id = F.lit(int(after)).cast("bigint") + F.col(_OFFSET) + position + F.lit(1)
-    return numbered.select(*cols, new_id.alias(id_col)), total
+    return numbered.select(*cols, new_id.alias(id_col)), totals
 
 
 def last_id(df: DataFrame | None, id_col: str) -> int:

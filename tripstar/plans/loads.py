@@ -33,6 +33,7 @@ from tripstar.model import (
 )
 from tripstar.operators.dimensions import (
     build_dimension,
+    build_value_dimensions,
     key_value,
     new_datetime_members_counted,
     with_calendar,
@@ -74,21 +75,33 @@ def backfill(wh: Warehouse, trips: DataFrame, months: list[str] | None = None) -
 
 
 # ----------------------------------------------------- value dimensions
-def maintain_dimension(spark: SparkSession, trips: DataFrame, spec: ValueDimension, root: str) -> DataFrame:
-    """Merge each month of ``trips`` into the stored dimension, in ascending order.
-
-    Before each load the stored version is read; the merged version is
-    written next to it, and becomes the stored one only once written.
-    Returns the dimension after the last load.
+def maintain_value_dimensions(
+    spark: SparkSession, trips: DataFrame, specs: list[ValueDimension], root: str
+) -> list[str]:
+    """Merge each month of ``trips`` into the stored dimensions, in ascending order.
+
+    Before each load the stored versions are read; the merged versions are
+    written next to them and become the stored ones only once written.  All
+    dimensions of a load are numbered in one pass.  Returns the loaded months.
     """
-    store = DimensionStore(spark, root, spec)
+    stores = {spec.name: DimensionStore(spark, root, spec) for spec in specs}
     previous = None
-    for month in months_of(trips):
-        store.merge(month_rows(trips, month), month, previous)
+    months = months_of(trips)
+    for month in months:
+        stored = {name: store.read(previous) for name, store in stores.items()} if previous else None
+        dims, _ = build_value_dimensions(month_rows(trips, month), specs, stored)
+        for spec in specs:
+            stores[spec.name].write(dims[spec.name], month)
         previous = month
-    if previous is None:
+    return months
+
+
+def maintain_dimension(spark: SparkSession, trips: DataFrame, spec: ValueDimension, root: str) -> DataFrame:
+    """The dimension after merging each month of ``trips`` in ascending order."""
+    months = maintain_value_dimensions(spark, trips, [spec], root)
+    if not months:
         return build_dimension(trips, spec)
-    return store.read(previous)
+    return DimensionStore(spark, root, spec).read(months[-1])
 
 
 def _dim_job(spark: SparkSession, data_dir: str, name: str, root: str | None) -> DataFrame:
@@ -434,8 +447,8 @@ def member_renumbering(spark: SparkSession, data_dir: str, root: str | None = No
     root = _root(spark, root, "dimensions")
     months = months_of(trips)
     parts = []
+    maintain_value_dimensions(spark, trips, VALUE_DIMENSIONS, root)
     for spec in VALUE_DIMENSIONS:
-        maintain_dimension(spark, trips, spec, root)
         store = DimensionStore(spark, root, spec)
         versions = [
             store.read(m).select(key_value(store.read(m), spec.key).cast("double").alias("value"), spec.id_col)

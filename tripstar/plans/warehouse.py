@@ -49,9 +49,9 @@ from tripstar.model import (
 )
 from tripstar.operators.dimensions import (
     build_dimension,
+    build_value_dimensions,
     key_value,
     new_datetime_members_counted,
-    number_members,
     with_calendar,
 )
 from tripstar.operators.fact import new_fact_rows, new_fact_rows_counted
@@ -255,9 +255,11 @@ class Warehouse:
         if done and month < done[-1]:
             raise ValueError(f"cannot load {month} after the later month {done[-1]}")
         prev = done[-1] if done else None
-        members = {}
+        stores = {spec.name: DimensionStore(self.spark, self.root, spec) for spec in VALUE_DIMENSIONS}
+        stored = {name: store.read(prev) for name, store in stores.items()} if prev else None
+        dims, members = build_value_dimensions(rows, VALUE_DIMENSIONS, stored)
         for spec in VALUE_DIMENSIONS:
-            members[spec.name] = DimensionStore(self.spark, self.root, spec).merge(rows, month, prev).count()
+            stores[spec.name].write(dims[spec.name], month)
 
         dt_after = max([r["last_datetime_id"] or 0 for r in log], default=0)
         stored_pairs = self.datetime_dim(done) if (skip_stored_pairs and done) else None
@@ -314,14 +316,15 @@ class Warehouse:
         ordered = Window.orderBy(MONTH).rowsBetween(Window.unboundedPreceding, 0)
         counts = month_list.withColumn("load_order", F.row_number().over(Window.orderBy(MONTH)).cast("int"))
 
+        dims, _ = build_value_dimensions(trips, VALUE_DIMENSIONS)
         for spec in VALUE_DIMENSIONS:
+            DimensionStore(self.spark, self.root, spec).write(dims[spec.name], last)
             firsts = (
                 trips.select(key_value(trips, spec.key), MONTH)
                 .where(F.col(spec.key).isNotNull())
                 .groupBy(spec.key)
                 .agg(F.min(MONTH).alias(MONTH))
             )
-            self._write_partition(number_members(firsts.select(spec.key), spec), spec.table, VERSION, last)
             per_month = firsts.groupBy(MONTH).agg(F.count(F.lit(1)).alias("__n"))
             cumulative = (
                 month_list.join(per_month, MONTH, "left")

@@ -44,7 +44,8 @@ def hourly_batch(spark: SparkSession, root: str, delay_hours: int):
         watermark = None if latest is None else latest["max_pickup"]
         rows = batch
         if watermark is not None:
-            cutoff = F.lit(watermark).cast("timestamp_ntz") - F.expr(f"INTERVAL {delay_hours} HOURS")
+            text = watermark.strftime("%Y-%m-%d %H:%M:%S.%f")
+            cutoff = F.to_timestamp_ntz(F.lit(text)) - F.expr(f"INTERVAL {delay_hours} HOURS")
             rows = batch.where(F.col(PICKUP) > cutoff)
         counts = rows.groupBy(F.date_trunc("hour", PICKUP).cast("timestamp_ntz").alias("window_start")).agg(
             F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("revenue")
