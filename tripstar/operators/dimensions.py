@@ -152,9 +152,13 @@ def build_value_dimensions(
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
+    # Members are few (distinct key values), and numbering reads its input
+    # twice (range sampling, then the sorted write), so they are cached once.
+    members = union.distinct().cache()
     numbered, counts = number_within_groups(
-        union.distinct(), _GROUP, [F.col(_LONG).asc_nulls_last(), F.col(_DOUBLE).asc_nulls_last()], "__id"
+        members, _GROUP, [F.col(_LONG).asc_nulls_last(), F.col(_DOUBLE).asc_nulls_last()], "__id"
     )
+    members.unpersist()
     dims = {}
     for spec in specs:
         dtype = df.schema[spec.key].dataType
