@@ -26,6 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contextlib import contextmanager
+
 from tripstar.session import work_dir
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
@@ -35,6 +37,30 @@ _PART = "__part"
 _COUNT = "__n"
 _OFFSET = "__offset"
 
+# Staged folders written inside an open staging_scope, innermost scope last.
+_SCOPES: list[list[str]] = []
+
+
+@contextmanager
+def staging_scope(spark):
+    """Delete the staged copies that numberings write inside the block, when it ends.
+
+    Use it around work that consumes the numbered rows completely (writes
+    them to a table); DataFrames returned from inside the block must not be
+    read after it.
+    """
+    paths: list[str] = []
+    _SCOPES.append(paths)
+    try:
+        yield paths
+    finally:
+        _SCOPES.remove(paths)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in paths:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
 
 def number_rows(
     df: DataFrame,
@@ -88,6 +114,8 @@ def _number(df, order_by, id_col, after, partitions, group_col):
     cols = df.columns
     lead = [F.col(group_col).asc_nulls_last()] if group_col else []
     staged_path = work_dir(spark, "numbering")
+    if _SCOPES:
+        _SCOPES[-1].append(staged_path)
     (
         df.withColumn(_TIE, F.monotonically_increasing_id())
         .repartitionByRange(max(1, partitions), *lead, *order_by, F.col(_TIE).asc())

@@ -38,7 +38,7 @@ from tripstar.operators.dimensions import (
     new_datetime_members_counted,
     with_calendar,
 )
-from tripstar.operators.numbering import batch_of, last_id, number_rows
+from tripstar.operators.numbering import batch_of, last_id, number_rows, staging_scope
 from tripstar.operators.star import star_view as join_star
 from tripstar.plans.warehouse import DimensionStore, Warehouse
 from tripstar.session import work_dir
@@ -89,9 +89,10 @@ def maintain_value_dimensions(
     months = months_of(trips)
     for month in months:
         stored = {name: store.read(previous) for name, store in stores.items()} if previous else None
-        dims, _ = build_value_dimensions(month_rows(trips, month), specs, stored)
-        for spec in specs:
-            stores[spec.name].write(dims[spec.name], month)
+        with staging_scope(spark):
+            dims, _ = build_value_dimensions(month_rows(trips, month), specs, stored)
+            for spec in specs:
+                stores[spec.name].write(dims[spec.name], month)
         previous = month
     return months
 
@@ -165,16 +166,17 @@ def maintain_datetime(spark: SparkSession, trips: DataFrame, root: str, skip_sto
     for month in months_of(trips):
         stored = wh._read_partitions("datetime_dim", MONTH, done)
         after = last_id(stored, DATETIME_ID)
-        members, _ = new_datetime_members_counted(
-            month_rows(trips, month), stored if skip_stored_pairs else None, after
-        )
-        (
-            members.withColumn(MONTH, F.lit(month))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(MONTH)
-            .parquet(base)
-        )
+        with staging_scope(spark):
+            members, _ = new_datetime_members_counted(
+                month_rows(trips, month), stored if skip_stored_pairs else None, after
+            )
+            (
+                members.withColumn(MONTH, F.lit(month))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(MONTH)
+                .parquet(base)
+            )
         done.append(month)
     out = wh._read_partitions("datetime_dim", MONTH, done)
     return out.select(*DATETIME_COLUMNS)

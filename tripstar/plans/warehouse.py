@@ -55,7 +55,7 @@ from tripstar.operators.dimensions import (
     with_calendar,
 )
 from tripstar.operators.fact import new_fact_rows, new_fact_rows_counted
-from tripstar.operators.numbering import number_rows
+from tripstar.operators.numbering import number_rows, staging_scope
 from tripstar.operators.star import labelled_star_view, star_view
 from tripstar.sources import fs
 from tripstar.sources.trips import months_of
@@ -129,7 +129,8 @@ class DimensionStore:
     def merge(self, rows: DataFrame, version: str, previous: str | None) -> DataFrame:
         """Unite ``rows``' members with version ``previous`` (none: first load), write and return ``version``."""
         stored = self.read(previous) if previous is not None else None
-        self.write(build_dimension(rows, self.spec, stored), version)
+        with staging_scope(self.spark):
+            self.write(build_dimension(rows, self.spec, stored), version)
         return self.read(version)
 
 
@@ -254,6 +255,10 @@ class Warehouse:
             return LoadResult(month, "skipped")
         if done and month < done[-1]:
             raise ValueError(f"cannot load {month} after the later month {done[-1]}")
+        with staging_scope(self.spark):
+            return self._load(rows, month, log, done, skip_stored_pairs)
+
+    def _load(self, rows: DataFrame, month: str, log: list, done: list[str], skip_stored_pairs: bool) -> LoadResult:
         prev = done[-1] if done else None
         stores = {spec.name: DimensionStore(self.spark, self.root, spec) for spec in VALUE_DIMENSIONS}
         stored = {name: store.read(prev) for name, store in stores.items()} if prev else None
@@ -311,6 +316,11 @@ class Warehouse:
         months = months_of(trips)
         if not months:
             return []
+        with staging_scope(self.spark):
+            self._rebuild(trips, months)
+        return months
+
+    def _rebuild(self, trips: DataFrame, months: list[str]) -> None:
         last = months[-1]
         month_list = self.spark.createDataFrame([(m,) for m in months], f"{MONTH} string")
         ordered = Window.orderBy(MONTH).rowsBetween(Window.unboundedPreceding, 0)
@@ -377,7 +387,6 @@ class Warehouse:
             .partitionBy(MONTH)
             .parquet(self.path(LOAD_LOG))
         )
-        return months
 
     # ------------------------------------------------------------- checks
     def table_states(self) -> DataFrame:
