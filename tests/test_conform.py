@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from conftest import data_dir
+import pytest
+from conftest import assert_same_rows, data_dir, duck_rows, odd_dir, spark_rows
 from pyspark.sql import functions as F
 
 from tripstar.functions.conform import conform_trip_text, parse_wallclock, reject_reason
@@ -102,3 +103,21 @@ def test_month_range_counts(spark):
     expected = trip_records(spark, path).count() + ingest.conform_trip_text(spark, path).count()
     assert rng.count() == expected
     assert ingest.read_month_range(spark, path, "2024-03", "2024-04").select("source_month").distinct().count() == 2
+
+
+FOLDERS = ["sf0.01"] + (["odd"] if odd_dir() else [])
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize(
+    "name,sql",
+    [
+        ("validate_trip_text", ingest.VALIDATE_TRIP_TEXT_SQL),
+        ("conform_trip_text", ingest.CONFORM_TRIP_TEXT_SQL),
+        ("read_month_range", ingest.READ_MONTH_RANGE_SQL),
+        ("extract_months_to_raw", ingest.EXTRACT_MONTHS_TO_RAW_SQL),
+    ],
+)
+def test_ingest_jobs_match_sql(spark, folder, name, sql):
+    path = odd_dir() if folder == "odd" else data_dir(folder)
+    assert_same_rows(spark_rows(getattr(ingest, name)(spark, path)), duck_rows(path, sql))

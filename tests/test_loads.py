@@ -94,6 +94,7 @@ def test_gapless_ids(bulk):
         ("star_fanout_check", loads.STAR_FANOUT_CHECK_SQL),
         ("load_month", loads.LOAD_MONTH_SQL),
         ("rerun_loaded_month", loads.RERUN_LOADED_MONTH_SQL),
+        ("load_drifted_month", loads.LOAD_DRIFTED_MONTH_SQL),
     ],
 )
 def test_load_jobs_match_sql(spark, name, sql):

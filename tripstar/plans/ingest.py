@@ -84,3 +84,73 @@ __all__ = [
     "read_month_range",
     "validate_trip_text",
 ]
+
+
+# ------------------------------------------------------ reference SQL
+_TS_PATTERN = r"'^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):([0-5]\d)(\.\d{1,6})?$'"
+
+
+def _parsed_sql(col: str) -> str:
+    """DuckDB expression converting a timestamp text as the conversion rules state."""
+    s = f"trim({col})"
+
+    def g(i: int) -> str:
+        return f"regexp_extract({s}, {_TS_PATTERN}, {i})"
+
+    micros = f"CAST(rpad(coalesce(nullif(substr({g(7)}, 2), ''), '0'), 6, '0') AS BIGINT)"
+    made = (
+        f"try(make_timestamp(CAST({g(1)} AS BIGINT), CAST({g(2)} AS BIGINT), CAST({g(3)} AS BIGINT), "
+        f"CAST({g(4)} AS BIGINT), CAST({g(5)} AS BIGINT), CAST({g(6)} AS DOUBLE)))"
+    )
+    valid_parts = f"CAST({g(4)} AS INTEGER) < 24 AND CAST({g(5)} AS INTEGER) < 60"
+    return (
+        f"CASE WHEN regexp_matches({s}, {_TS_PATTERN}) AND {valid_parts} "
+        f"THEN {made} + to_microseconds({micros}) END"
+    )
+
+
+def _code_ok_sql(col: str) -> str:
+    return f"({col} IS NULL OR (NOT isnan({col}) AND abs({col}) < 9e18 AND {col} = floor({col})))"
+
+
+_CHECKED_SQL = f"""
+SELECT *,
+       {_parsed_sql("tpep_pickup_datetime")} AS __pickup,
+       {_parsed_sql("tpep_dropoff_datetime")} AS __dropoff
+FROM trip_text_rows
+"""
+_REASON_SQL = f"""
+CASE WHEN tpep_pickup_datetime IS NOT NULL AND __pickup IS NULL THEN 'bad_pickup'
+     WHEN tpep_dropoff_datetime IS NOT NULL AND __dropoff IS NULL THEN 'bad_dropoff'
+     WHEN NOT ({_code_ok_sql("passenger_count")} AND {_code_ok_sql("RatecodeID")} AND {_code_ok_sql("payment_type")})
+     THEN 'bad_code' END
+"""
+VALIDATE_TRIP_TEXT_SQL = f"""
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, RatecodeID, payment_type,
+       PULocationID, DOLocationID, total_amount, reason
+FROM (SELECT *, {_REASON_SQL} AS reason FROM ({_CHECKED_SQL})) WHERE reason IS NOT NULL
+"""
+CONFORM_TRIP_TEXT_SQL = f"""
+SELECT VendorID, __pickup AS tpep_pickup_datetime, __dropoff AS tpep_dropoff_datetime,
+       CAST(passenger_count AS BIGINT) AS passenger_count, trip_distance, CAST(RatecodeID AS BIGINT) AS RatecodeID,
+       store_and_fwd_flag, PULocationID, DOLocationID, CAST(payment_type AS BIGINT) AS payment_type,
+       fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+       congestion_surcharge, source_month
+FROM (SELECT *, {_REASON_SQL} AS reason FROM ({_CHECKED_SQL})) WHERE reason IS NULL
+"""
+READ_MONTH_RANGE_SQL = f"""
+SELECT * FROM trip_records WHERE source_month BETWEEN '2024-01' AND '2025-01'
+UNION ALL
+SELECT * FROM ({CONFORM_TRIP_TEXT_SQL}) WHERE source_month BETWEEN '2024-01' AND '2025-01'
+"""
+EXTRACT_MONTHS_TO_RAW_SQL = """
+WITH req AS (SELECT source_month, max(file_name) AS file_name,
+                    bool_or(coalesce(http_status = 200, false)) AS ok
+             FROM file_manifest GROUP BY 1),
+cnt AS (SELECT source_month, count(*) AS n
+        FROM (SELECT source_month FROM trip_records UNION ALL SELECT source_month FROM trip_text_rows) GROUP BY 1)
+SELECT r.source_month, r.file_name,
+       CASE WHEN NOT r.ok THEN 'missing' WHEN coalesce(c.n, 0) = 0 THEN 'failed' ELSE 'landed' END AS status,
+       CASE WHEN r.ok AND coalesce(c.n, 0) > 0 THEN c.n ELSE 0 END AS n_rows
+FROM req r LEFT JOIN cnt c USING (source_month)
+"""

@@ -40,6 +40,7 @@ from tripstar.operators.dimensions import (
 )
 from tripstar.operators.numbering import batch_of, last_id, number_rows, staging_scope
 from tripstar.operators.star import star_view as join_star
+from tripstar.plans.ingest import CONFORM_TRIP_TEXT_SQL
 from tripstar.plans.warehouse import DimensionStore, Warehouse
 from tripstar.session import work_dir
 from tripstar.sources.tables import trip_records, trip_text_rows
@@ -716,3 +717,42 @@ WHERE (SELECT count(*) FROM ({first}) g WHERE g.first_month = m.source_month AND
         )
     )
 )
+
+LOAD_DRIFTED_MONTH_SQL = f"""
+SELECT {_TRIP_COLUMNS_SQL},
+       (SELECT count(*) FROM trip_records) + row_number() OVER (ORDER BY {_FACT_ORDER_SQL}) AS tripID
+FROM ({CONFORM_TRIP_TEXT_SQL})
+"""
+
+
+def _first_month_counts_sql(expr: str, key: str) -> str:
+    return (
+        f"SELECT first_month AS source_month, count(*) AS n FROM (SELECT {expr} AS v, min(source_month) AS first_month "
+        f"FROM allrows WHERE {key} IS NOT NULL GROUP BY 1) GROUP BY 1"
+    )
+
+
+BACKFILL_MONTHS_SQL = f"""
+WITH allrows AS (SELECT {_TRIP_COLUMNS_SQL} FROM trip_records UNION ALL SELECT * FROM ({CONFORM_TRIP_TEXT_SQL})),
+loads AS (SELECT source_month, count(*) AS trips FROM allrows GROUP BY 1),
+dt AS (SELECT first_month AS source_month, count(*) AS n
+       FROM (SELECT min(source_month) AS first_month FROM allrows WHERE tpep_pickup_datetime IS NOT NULL
+             GROUP BY tpep_pickup_datetime, tpep_dropoff_datetime) GROUP BY 1),
+rate AS ({_first_month_counts_sql("RatecodeID", "RatecodeID")}),
+pay AS ({_first_month_counts_sql("payment_type", "payment_type")}),
+pas AS ({_first_month_counts_sql("passenger_count", "passenger_count")}),
+dis AS ({_first_month_counts_sql("CASE WHEN trip_distance = 0 THEN 0.0 ELSE trip_distance END", "trip_distance")})
+SELECT l.source_month,
+       CAST(row_number() OVER (ORDER BY l.source_month) AS INTEGER) AS load_order,
+       l.trips,
+       sum(l.trips) OVER (ORDER BY l.source_month) - l.trips + 1 AS first_trip_id,
+       sum(l.trips) OVER (ORDER BY l.source_month) AS last_trip_id,
+       coalesce(dt.n, 0) AS new_datetime_members,
+       sum(coalesce(rate.n, 0)) OVER (ORDER BY l.source_month) AS rate_members,
+       sum(coalesce(pay.n, 0)) OVER (ORDER BY l.source_month) AS payment_members,
+       sum(coalesce(pas.n, 0)) OVER (ORDER BY l.source_month) AS passenger_members,
+       sum(coalesce(dis.n, 0)) OVER (ORDER BY l.source_month) AS distance_members
+FROM loads l
+LEFT JOIN dt USING (source_month) LEFT JOIN rate USING (source_month) LEFT JOIN pay USING (source_month)
+LEFT JOIN pas USING (source_month) LEFT JOIN dis USING (source_month)
+"""
