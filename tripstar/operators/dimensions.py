@@ -101,6 +101,7 @@ def new_datetime_members_counted(
     df: DataFrame,
     stored: DataFrame | None = None,
     after: int = 0,
+    stored_filter=None,
 ) -> tuple[DataFrame, int]:
     """Pairs of ``df`` not in ``stored``, numbered after ``after``, with ten calendar parts.
 
@@ -109,7 +110,8 @@ def new_datetime_members_counted(
     """
     pairs = datetime_pairs(df)
     if stored is not None:
-        old = stored.where(pickup_months_filter(df)).select(F.col(PICKUP).alias("__p"), F.col(DROPOFF).alias("__d"))
+        keep = pickup_months_filter(df) if stored_filter is None else stored_filter
+        old = stored.where(keep).select(F.col(PICKUP).alias("__p"), F.col(DROPOFF).alias("__d"))
         cond = (F.col(PICKUP) == F.col("__p")) & F.col(DROPOFF).eqNullSafe(F.col("__d"))
         pairs = pairs.join(old, cond, "left_anti")
     numbered, n = number_rows_counted(

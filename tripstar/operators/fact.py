@@ -11,7 +11,7 @@ from tripstar.model import DROPOFF, PICKUP, TRIP_ID
 from tripstar.operators.numbering import number_rows_counted
 
 
-def fact_order(df: DataFrame, leading: list[str] | None = None) -> list[Column]:
+def fact_order(df: DataFrame, leading: list[str] | None = None, exclude: list[str] | None = None) -> list[Column]:
     """Total order of a load's rows: pickup, dropoff, then the other columns in table order.
 
     NULLs sort last and NaN above every number; -0.0 sorts as 0.0; text
@@ -19,7 +19,8 @@ def fact_order(df: DataFrame, leading: list[str] | None = None) -> list[Column]:
     orders by source month before anything else).
     """
     leading = leading or []
-    names = leading + [PICKUP, DROPOFF] + [c for c in df.columns if c not in (PICKUP, DROPOFF, *leading)]
+    skip = {PICKUP, DROPOFF, *leading, *(exclude or [])}
+    names = leading + [PICKUP, DROPOFF] + [c for c in df.columns if c not in skip]
     order = []
     for name in names:
         dtype = df.schema[name].dataType
@@ -28,11 +29,18 @@ def fact_order(df: DataFrame, leading: list[str] | None = None) -> list[Column]:
     return order
 
 
-def new_fact_rows(rows: DataFrame, after: int = 0, leading: list[str] | None = None) -> DataFrame:
-    """The load's rows, duplicates kept, with tripID = after+1 .. after+N in :func:`fact_order`."""
-    return new_fact_rows_counted(rows, after, leading)[0]
+def new_fact_rows(
+    rows: DataFrame, after: int = 0, leading: list[str] | None = None, exclude: list[str] | None = None
+) -> DataFrame:
+    """The load's rows, duplicates kept, with tripID = after+1 .. after+N in :func:`fact_order`.
+
+    ``exclude`` names derived columns that play no part in the order.
+    """
+    return new_fact_rows_counted(rows, after, leading, exclude)[0]
 
 
-def new_fact_rows_counted(rows: DataFrame, after: int = 0, leading: list[str] | None = None) -> tuple[DataFrame, int]:
+def new_fact_rows_counted(
+    rows: DataFrame, after: int = 0, leading: list[str] | None = None, exclude: list[str] | None = None
+) -> tuple[DataFrame, int]:
     """:func:`new_fact_rows` and the number of rows."""
-    return number_rows_counted(rows, fact_order(rows, leading), TRIP_ID, after)
+    return number_rows_counted(rows, fact_order(rows, leading, exclude), TRIP_ID, after)

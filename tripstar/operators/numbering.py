@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import threading
 from contextlib import contextmanager
 
 from tripstar.session import work_dir
@@ -37,8 +38,15 @@ _PART = "__part"
 _COUNT = "__n"
 _OFFSET = "__offset"
 
-# Staged folders written inside an open staging_scope, innermost scope last.
-_SCOPES: list[list[str]] = []
+# Staged folders written inside an open staging_scope, innermost scope
+# last, kept per thread (micro-batch functions run on their own threads).
+_LOCAL = threading.local()
+
+
+def _scopes() -> list[list[str]]:
+    if not hasattr(_LOCAL, "scopes"):
+        _LOCAL.scopes = []
+    return _LOCAL.scopes
 
 
 @contextmanager
@@ -50,11 +58,11 @@ def staging_scope(spark):
     read after it.
     """
     paths: list[str] = []
-    _SCOPES.append(paths)
+    _scopes().append(paths)
     try:
         yield paths
     finally:
-        _SCOPES.remove(paths)
+        _scopes().remove(paths)
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in paths:
@@ -109,16 +117,18 @@ def number_within_groups(
 
 def _number(df, order_by, id_col, after, partitions, group_col):
     spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     lead = [F.col(group_col).asc_nulls_last()] if group_col else []
     staged_path = work_dir(spark, "numbering")
-    if _SCOPES:
-        _SCOPES[-1].append(staged_path)
+    if _scopes():
+        _scopes()[-1].append(staged_path)
+    keys = [*lead, *order_by, F.col(_TIE).asc()]
+    tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
+    # Without an explicit count, AQE may merge adjacent range partitions to
+    # its target size; merged partitions are still contiguous in the order.
+    ranged = tagged.repartitionByRange(*keys) if partitions is None else tagged.repartitionByRange(max(1, partitions), *keys)
     (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
-        .repartitionByRange(max(1, partitions), *lead, *order_by, F.col(_TIE).asc())
+        ranged
         .sortWithinPartitions(*lead, *order_by, F.col(_TIE).asc())
         .withColumn(_POS, F.monotonically_increasing_id())
         .drop(_TIE)

@@ -39,7 +39,6 @@ from tripstar.operators.dimensions import (
     with_calendar,
 )
 from tripstar.operators.numbering import batch_of, last_id, number_rows, staging_scope
-from tripstar.operators.star import star_view as join_star
 from tripstar.plans.ingest import CONFORM_TRIP_TEXT_SQL
 from tripstar.plans.warehouse import DimensionStore, Warehouse
 from tripstar.session import work_dir
@@ -352,7 +351,7 @@ def month_reconciliation(spark: SparkSession, data_dir: str, root: str | None =
     fact = wh.fact().groupBy(MONTH).agg(
         F.count(F.lit(1)).cast("bigint").alias("fact_rows"), F.sum("total_amount").alias("fact_total")
     )
-    star = join_star(wh.fact(), wh.dimensions(), wh.datetime_dim(), STAR_COLUMNS + [MONTH])
+    star = wh.star(STAR_COLUMNS + [MONTH])
     star_counts = star.groupBy(MONTH).agg(
         F.count(F.lit(1)).cast("bigint").alias("star_rows"),
         F.count(F.when(F.col(DATETIME_ID).isNull(), 1)).cast("bigint").alias("null_datetime_rows"),
@@ -370,7 +369,7 @@ ID_COLUMNS = [DATETIME_ID, "passenger_count_id", "trip_distance_id", "rate_code_
 def unmatched_star_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Per month and ID column, the star rows whose ID could not be resolved (zeros included)."""
     wh = bulk_warehouse(spark, trip_records(spark, data_dir), root)
-    star = join_star(wh.fact(), wh.dimensions(), wh.datetime_dim(), STAR_COLUMNS + [MONTH])
+    star = wh.star(STAR_COLUMNS + [MONTH])
     counts = star.groupBy(MONTH).agg(
         *[F.count(F.when(F.col(c).isNull(), 1)).cast("bigint").alias(c) for c in ID_COLUMNS]
     )
@@ -387,7 +386,7 @@ def orphan_datetime_members(spark: SparkSession, data_dir: str, root: str | None
     trips = trip_records(spark, data_dir)
     wh = bulk_warehouse(spark, trips, root)
     dims = wh.datetime_dim()
-    used = join_star(wh.fact(), wh.dimensions(), dims, [DATETIME_ID]).where(F.col(DATETIME_ID).isNotNull()).distinct()
+    used = wh.star([DATETIME_ID]).where(F.col(DATETIME_ID).isNotNull()).distinct()
     orphans = dims.join(used, DATETIME_ID, "left_anti").select(DATETIME_ID, PICKUP, DROPOFF, MONTH)
     open_trips = (
         trips.where(F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNull())
@@ -410,7 +409,7 @@ def star_fanout_check(spark: SparkSession, data_dir: str, root: str | None = Non
     trips = trip_records(spark, data_dir)
     wh = bulk_warehouse(spark, trips, root)
     fact = wh.fact()
-    star = join_star(fact, wh.dimensions(), wh.datetime_dim(), [TRIP_ID, MONTH])
+    star = wh.star([TRIP_ID, MONTH])
     star_counts = star.groupBy(MONTH).agg(F.count(F.lit(1)).cast("bigint").alias("star_rows"))
     per_load = (
         per_load_datetime_members(trips)

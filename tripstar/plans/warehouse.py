@@ -52,11 +52,12 @@ from tripstar.operators.dimensions import (
     build_value_dimensions,
     key_value,
     new_datetime_members_counted,
+    pickup_months_filter,
     with_calendar,
 )
 from tripstar.operators.fact import new_fact_rows, new_fact_rows_counted
 from tripstar.operators.numbering import number_rows, staging_scope
-from tripstar.operators.star import labelled_star_view, star_view
+from tripstar.operators.star import labelled_star_view, resolve_datetime, star_view
 from tripstar.sources import fs
 from tripstar.sources.trips import months_of
 
@@ -219,35 +220,42 @@ class Warehouse:
         df = self._read_partitions(DATETIME_TABLE, MONTH, months)
         return None if df is None else df.select(*DATETIME_COLUMNS, MONTH)
 
-    def fact(self, months: list[str] | None = None) -> DataFrame | None:
-        """Fact rows of the given (default: all finished) monthly loads."""
+    def fact(self, months: list[str] | None = None, with_datetime_id: bool = False) -> DataFrame | None:
+        """Fact rows of the given (default: all finished) monthly loads.
+
+        Every source column and ``tripID``; ``with_datetime_id`` adds the
+        datetime member each row was resolved to when its month was loaded.
+        """
         months = self.finished_months() if months is None else months
         df = self._read_partitions(FACT_TABLE, MONTH, months)
         if df is None:
             return None
-        data = [c for c in df.columns if c not in (MONTH, TRIP_ID)]
-        return df.select(*data, MONTH, TRIP_ID)
+        data = [c for c in df.columns if c not in (MONTH, TRIP_ID, DATETIME_ID)]
+        return df.select(*data, MONTH, TRIP_ID, *([DATETIME_ID] if with_datetime_id else []))
+
+    def star(self, columns: list[str] | None = None) -> DataFrame:
+        """The star view (or the given columns of it, ``source_month`` included) over finished loads."""
+        return star_view(self.fact(with_datetime_id=True), self.dimensions(), columns=columns)
 
     def star_view(self, name: str | None = STAR_VIEW_NAME) -> DataFrame:
         """The 17-column star view over finished loads, registered as a temporary view."""
-        view = star_view(self.fact(), self.dimensions(), self.datetime_dim())
+        view = self.star()
         if name:
             view.createOrReplaceTempView(name)
         return view
 
     def labelled_star_view(self) -> DataFrame:
-        return labelled_star_view(self.fact(), self.dimensions(), self.datetime_dim())
+        return labelled_star_view(self.fact(with_datetime_id=True), self.dimensions())
 
     # --------------------------------------------------------- monthly load
-    def load_month(self, rows: DataFrame, month: str, skip_stored_pairs: bool = True) -> LoadResult:
+    def load_month(self, rows: DataFrame, month: str) -> LoadResult:
         """Load one monthly file (in the model's types) into the warehouse.
 
         Steps, in order: merge and replace the rate, distance, passenger and
         payment dimensions; append new datetime pairs; append the fact
-        partition; record the load.  A month already recorded is skipped; an
-        unfinished one is redone from the last finished state.
-        ``skip_stored_pairs=False`` adds every pair of the load to the
-        datetime dimension, even pairs stored by earlier loads.
+        partition, each row with the datetime member of its pair; record the
+        load.  A month already recorded is skipped; an unfinished one is
+        redone from the last finished state.
         """
         log = self.log_rows()
         done = [r[MONTH] for r in log]
@@ -256,9 +264,9 @@ class Warehouse:
         if done and month < done[-1]:
             raise ValueError(f"cannot load {month} after the later month {done[-1]}")
         with staging_scope(self.spark):
-            return self._load(rows, month, log, done, skip_stored_pairs)
+            return self._load(rows, month, log, done)
 
-    def _load(self, rows: DataFrame, month: str, log: list, done: list[str], skip_stored_pairs: bool) -> LoadResult:
+    def _load(self, rows: DataFrame, month: str, log: list, done: list[str]) -> LoadResult:
         prev = done[-1] if done else None
         stores = {spec.name: DimensionStore(self.spark, self.root, spec) for spec in VALUE_DIMENSIONS}
         stored = {name: store.read(prev) for name, store in stores.items()} if prev else None
@@ -267,12 +275,17 @@ class Warehouse:
             stores[spec.name].write(dims[spec.name], month)
 
         dt_after = max([r["last_datetime_id"] or 0 for r in log], default=0)
-        stored_pairs = self.datetime_dim(done) if (skip_stored_pairs and done) else None
-        members_df, new_pairs = new_datetime_members_counted(rows, stored_pairs, dt_after)
+        months_filter = pickup_months_filter(rows)
+        stored_pairs = self.datetime_dim(done) if done else None
+        members_df, new_pairs = new_datetime_members_counted(rows, stored_pairs, dt_after, months_filter)
         self._write_partition(members_df, DATETIME_TABLE, MONTH, month)
 
+        # Members of this load and of earlier loads whose pickups share a
+        # month with this load's: the only ones its trips can match.
+        candidates = self.datetime_dim(done + [month]).where(months_filter)
+        resolved = resolve_datetime(rows.drop(MONTH).withColumn(MONTH, F.lit(month)), candidates)
         trip_after = max([r["last_trip_id"] or 0 for r in log], default=0)
-        fact_rows, trips = new_fact_rows_counted(rows.drop(MONTH).withColumn(MONTH, F.lit(month)), trip_after)
+        fact_rows, trips = new_fact_rows_counted(resolved, trip_after, exclude=[DATETIME_ID])
         self._write_partition(fact_rows.drop(MONTH), FACT_TABLE, MONTH, month, self.max_rows_per_file)
 
         result = LoadResult(
@@ -356,8 +369,9 @@ class Warehouse:
             .partitionBy(MONTH)
             .parquet(self.path(DATETIME_TABLE))
         )
+        members = self._read_partitions(DATETIME_TABLE, MONTH, months)
         (
-            new_fact_rows(trips, 0, leading=[MONTH])
+            new_fact_rows(resolve_datetime(trips, members), 0, leading=[MONTH], exclude=[DATETIME_ID])
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("maxRecordsPerFile", self.max_rows_per_file)
