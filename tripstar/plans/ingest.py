@@ -10,7 +10,6 @@ from tripstar.model import MONTH
 from tripstar.session import work_dir
 from tripstar.sources.landing import land_months
 from tripstar.sources.tables import (
-    FILE_MANIFEST,
     TRIP_RECORDS,
     TRIP_TEXT_ROWS,
     file_manifest,
@@ -77,7 +76,6 @@ GROUP BY 1
 """
 
 __all__ = [
-    "FILE_MANIFEST",
     "conform_trip_text",
     "extract_months_to_raw",
     "month_row_counts",
