@@ -84,7 +84,7 @@ __all__ = [
 ]
 
 
-# ------------------------------------------------------ reference SQL
+# ------------------------------------------- DuckDB statements of the results
 _TS_PATTERN = r"'^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):([0-5]\d)(\.\d{1,6})?$'"
 
 

@@ -165,7 +165,7 @@ def maintain_datetime(spark: SparkSession, trips: DataFrame, root: str, skip_sto
     done: list[str] = []
     for month in months_of(trips):
         stored = wh._read_partitions("datetime_dim", MONTH, done)
-        after = last_id(stored, DATETIME_ID)
+        after = _stored_max_datetime_id(wh, done)
         with staging_scope(spark):
             members, _ = new_datetime_members_counted(
                 month_rows(trips, month), stored if skip_stored_pairs else None, after
@@ -182,6 +182,20 @@ def maintain_datetime(spark: SparkSession, trips: DataFrame, root: str, skip_sto
     return out.select(*DATETIME_COLUMNS)
 
 
+def _stored_max_datetime_id(wh: Warehouse, done: list[str]) -> int:
+    """The stored maximum datetime_id, 0 when empty.
+
+    IDs grow with the load order, so the maximum lies in the latest load
+    that added members; only that partition's ID column is read, not the
+    whole history.
+    """
+    for month in reversed(done):
+        top = last_id(wh._read_partitions("datetime_dim", MONTH, [month]), DATETIME_ID)
+        if top:
+            return top
+    return 0
+
+
 def dim_datetime(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The datetime dimension after loading every month in order; stored pairs are not repeated."""
     return maintain_datetime(spark, trip_records(spark, data_dir), _root(spark, root, "datetime"))
@@ -508,7 +522,7 @@ def preview_new_members(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 
 
-# ------------------------------------------------------ reference SQL
+# ------------------------------------------- DuckDB statements of the results
 # DuckDB statements of the same results over views trip_records,
 # trip_text_rows and file_manifest.  Building blocks first.
 _FACT_ORDER_SQL = ", ".join(
