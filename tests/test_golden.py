@@ -94,3 +94,19 @@ def test_fact_keeps_the_extra_column_and_duplicates(warehouse):
     assert "congestion_surcharge" in fact.columns
     assert fact.count() == 7
     assert "congestion_surcharge" not in warehouse.star_view(name=None).columns
+
+
+def test_empty_dimension_and_empty_month(spark):
+    """A load whose passenger counts are all NULL, then a month with no rows, then a normal one."""
+    first = [_trip("2024-01", T(2024, 1, 3, 9), T(2024, 1, 3, 9, 30), None, 1.0, 1, 1)]
+    last = [_trip("2024-03", T(2024, 3, 3, 9), T(2024, 3, 3, 9, 30), 2, 1.0, 1, 1)]
+    wh = Warehouse(spark, work_dir(spark, "edge"))
+    wh.load_month(spark.createDataFrame(first, TRIP_SCHEMA), "2024-01")
+    assert wh.dimensions()["passenger_count"].count() == 0
+    empty = wh.load_month(spark.createDataFrame([], TRIP_SCHEMA), "2024-02")
+    assert (empty.trips, empty.first_trip_id) == (0, None)
+    third = wh.load_month(spark.createDataFrame(last, TRIP_SCHEMA), "2024-03")
+    assert (third.first_trip_id, third.last_trip_id) == (2, 2)
+    assert [r[0] for r in wh.dimensions()["passenger_count"].collect()] == [2]
+    rows = wh.star_view(name=None).orderBy("tripID").collect()
+    assert [(r["tripID"], r["datetime_id"], r["passenger_count_id"]) for r in rows] == [(1, 1, None), (2, 2, 1)]

@@ -114,9 +114,10 @@ def test_upload_batches_small_size(spark):
         assert sum(b[1] for b in batches) == n
 
 
-def test_monthly_loads_equal_bulk_build(spark):
+@pytest.mark.parametrize("folder", ["sf0.001"] + (["odd"] if odd_dir() else []))
+def test_monthly_loads_equal_bulk_build(spark, folder):
     """Loading month by month gives the bulk build's tables; a repeated month changes nothing."""
-    path = data_dir("sf0.001")
+    path = _folder(folder)
     trips = trip_records(spark, path)
     bulk = loads.bulk_warehouse(spark, trips)
     inc = Warehouse(spark, work_dir(spark, "test-inc"))

@@ -170,13 +170,7 @@ def maintain_datetime(spark: SparkSession, trips: DataFrame, root: str, skip_sto
             members, _ = new_datetime_members_counted(
                 month_rows(trips, month), stored if skip_stored_pairs else None, after
             )
-            (
-                members.withColumn(MONTH, F.lit(month))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(MONTH)
-                .parquet(base)
-            )
+            members.write.mode("overwrite").parquet(f"{base}/{MONTH}={month}")
         done.append(month)
     out = wh._read_partitions("datetime_dim", MONTH, done)
     return out.select(*DATETIME_COLUMNS)

@@ -119,13 +119,8 @@ class DimensionStore:
         return self.spark.read.parquet(self.version_path(version)).select(*self.spec.columns)
 
     def write(self, dim: DataFrame, version: str) -> None:
-        (
-            dim.withColumn(VERSION, F.lit(version))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION)
-            .parquet(self.base)
-        )
+        """Write (or rewrite) one version; an empty dimension still gets its folder and schema."""
+        dim.write.mode("overwrite").parquet(self.version_path(version))
 
     def merge(self, rows: DataFrame, version: str, previous: str | None) -> DataFrame:
         """Unite ``rows``' members with version ``previous`` (none: first load), write and return ``version``."""
@@ -152,16 +147,15 @@ class Warehouse:
 
     # --------------------------------------------------------------- writing
     def _write_partition(self, df: DataFrame, table: str, column: str, value: str, max_rows: int | None = None):
-        """Replace one partition of ``table`` with ``df`` (other partitions stay)."""
-        writer = (
-            df.withColumn(column, F.lit(value))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-        )
+        """Replace one partition folder of ``table`` with ``df``; other partitions stay.
+
+        The folder is written directly, so a repeat replaces it and never
+        appends, and an empty load still leaves a readable (empty) partition.
+        """
+        writer = df.drop(column).write.mode("overwrite")
         if max_rows:
             writer = writer.option("maxRecordsPerFile", max_rows)
-        writer.parquet(self.path(table))
+        writer.parquet(self._partition_path(table, column, value))
 
     def _read_partitions(self, table: str, column: str, values: list[str]) -> DataFrame | None:
         """The given partitions of ``table``, with the partition column as text."""
