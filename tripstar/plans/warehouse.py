@@ -16,9 +16,10 @@ then the datetime members, then the fact partition, and last its
 ``load_log`` row.  That row is the commit: readers see only finished months,
 a month with a row is skipped when loaded again, and a month without one is
 redone from the last finished state, overwriting whatever partial output it
-left.  Partitions are written with dynamic partition overwrite, so a repeat
-replaces a partition and never appends to it.  One writer at a time is
-assumed.
+left.  Each partition folder is written whole, so a repeat replaces it and
+never appends to it.  Each fact row also stores the ``datetime_id`` of its
+pair, resolved when its month is loaded (members never change their IDs),
+so the star view needs no datetime join.  One writer at a time is assumed.
 
 :meth:`Warehouse.rebuild` builds the same tables from many months in one
 pass (one numbering per table instead of one per month); monthly loads can
