@@ -40,3 +40,22 @@ def test_landing_statuses_and_repeat(spark):
     assert {f.name: f.dataType for f in raw.schema.fields if f.name != MONTH} == {
         f.name: f.dataType for f in TRIP_SCHEMA.fields if f.name != MONTH
     }
+
+
+def test_loads_from_the_raw_zone_match_loads_from_the_delivered_table(spark):
+    from conftest import assert_same_rows, spark_rows
+
+    from tripstar.plans import loads
+    from tripstar.plans.warehouse import Warehouse
+    from tripstar.sources.trips import read_trips
+
+    path = data_dir("sf0.001")
+    root = work_dir(spark, "test-raw-load")
+    ingest.extract_months_to_raw(spark, path, root)
+    raw = read_trips(spark, f"{root}/raw")
+    months = ["2024-01", "2024-02", "2024-03"]
+    wh = Warehouse(spark, f"{root}/wh")
+    loads.backfill(wh, raw, months)
+    expected = loads.bulk_warehouse(spark, trip_records(spark, path).where(F.col(MONTH).isin(months)))
+    assert_same_rows(spark_rows(wh.fact()), spark_rows(expected.fact()))
+    assert_same_rows(spark_rows(wh.star_view(name=None)), spark_rows(expected.star_view(name=None)))
