@@ -112,3 +112,36 @@ def test_file_status_keeps_latest_attempt(spark):
     assert (out["f1"]["attempts"], out["f1"]["last_status"], out["f1"]["ever_ok"]) == (3, 200, True)
     assert (out["f2"]["attempts"], out["f2"]["last_status"], out["f2"]["ever_ok"]) == (2, None, False)
     assert out["f2"]["last_requested_at"] == T(2024, 3, 2, 11)
+
+
+def test_month_file_loader_recovers_from_a_failed_batch(spark, monkeypatch):
+    """The first run dies while writing a fact partition; the restarted stream replays and finishes it."""
+    from tripstar.plans.warehouse import Warehouse
+
+    path = data_dir("sf0.001")
+    trips = trip_records(spark, path)
+    months = months_of(trips)[:2]
+    root = work_dir(spark, "test-stream-fail")
+    src, wh_root, ckpt = f"{root}/in", f"{root}/wh", f"{root}/ckpt"
+    for i, m in enumerate(months):
+        _deliver(spark, trips.where(F.col(MONTH) == m), src, f"{m}.parquet", i)
+    original = Warehouse._write_partition
+    calls = {"fact": 0}
+
+    def failing(self, df, table, column, value, max_rows=None):
+        if table == "fact_table" and value == months[1] and calls["fact"] == 0:
+            calls["fact"] += 1
+            original(self, df.limit(5), table, column, value, max_rows)
+            raise RuntimeError("executor lost while writing the fact")
+        return original(self, df, table, column, value, max_rows)
+
+    monkeypatch.setattr(Warehouse, "_write_partition", failing)
+    try:
+        run_month_file_loader(spark, src, wh_root, ckpt)
+    except Exception:
+        pass
+    assert Warehouse(spark, wh_root).finished_months() == months[:1]
+    wh = run_month_file_loader(spark, src, wh_root, ckpt)
+    assert wh.finished_months() == months
+    expected = loads.bulk_warehouse(spark, trips.where(F.col(MONTH).isin(months))).fact()
+    assert_same_rows(spark_rows(wh.fact()), spark_rows(expected))
