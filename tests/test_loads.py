@@ -179,3 +179,19 @@ def test_fact_keeps_columns_and_types(spark):
 def test_datetime_columns(spark):
     df = loads.dim_datetime_per_load(spark, data_dir("sf0.001"))
     assert df.columns == DATETIME_COLUMNS
+
+
+def test_results_do_not_depend_on_time_zone_or_partitioning(spark):
+    path = data_dir("sf0.001")
+    old_zone = spark.conf.get("spark.sql.session.timeZone")
+    old_parts = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        trips = trip_records(spark, path).repartition(7)
+        wh = loads.bulk_warehouse(spark, trips)
+        assert_same_rows(spark_rows(wh.star_view(name=None)), duck_rows(path, loads.STAR_VIEW_SQL))
+        assert_same_rows(spark_rows(wh.datetime_dim().drop(MONTH)), duck_rows(path, loads.DIM_DATETIME_SQL))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old_zone)
+        spark.conf.set("spark.sql.shuffle.partitions", old_parts)
