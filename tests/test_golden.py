@@ -110,3 +110,20 @@ def test_empty_dimension_and_empty_month(spark):
     assert [r[0] for r in wh.dimensions()["passenger_count"].collect()] == [2]
     rows = wh.star_view(name=None).orderBy("tripID").collect()
     assert [(r["tripID"], r["datetime_id"], r["passenger_count_id"]) for r in rows] == [(1, 1, None), (2, 2, 1)]
+
+
+def test_unreadable_stored_dimension_stops_the_load(spark):
+    """A finished load whose stored dimension is gone is damage: the next load fails instead of restarting IDs."""
+    import shutil
+
+    import pytest
+
+    wh = Warehouse(spark, work_dir(spark, "damaged"))
+    first = spark.createDataFrame([_trip("2024-01", T(2024, 1, 3, 9), T(2024, 1, 3, 9, 30), 1, 1.0, 1, 1)], TRIP_SCHEMA)
+    wh.load_month(first, "2024-01")
+    version = f"{wh.root}/rate_code_dim/loaded=2024-01"
+    shutil.rmtree(version[len("file:"):] if version.startswith("file:") else version)
+    second = spark.createDataFrame([_trip("2024-02", T(2024, 2, 3, 9), T(2024, 2, 3, 9, 30), 1, 1.0, 2, 1)], TRIP_SCHEMA)
+    with pytest.raises(Exception):
+        wh.load_month(second, "2024-02")
+    assert wh.finished_months() == ["2024-01"]
