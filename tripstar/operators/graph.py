@@ -1,11 +1,15 @@
 """PageRank of taxi zones over the directed zone-to-zone trip graph.
 
-Edges are pickup-to-dropoff zone pairs weighted by trip counts (one
-aggregation with map-side combining).  Each iteration joins the current
-ranks to the edges, sends rank along edges in proportion to their weight,
-and sums the contributions per destination; rank held by zones without
-outgoing trips is spread evenly.  Lineage is cut every few iterations with
-``checkpoint()`` in the session's checkpoint folder.
+Nodes are every zone seen as a pickup or a dropoff; edges are pickup-to-
+dropoff zone pairs weighted by trip counts.  One aggregation with map-side
+combining reduces the trips to (pickup, dropoff) pairs, so the iterations
+never touch the trips again.  Each iteration joins the current ranks to the
+edges, sends rank along edges in proportion to their weight and sums the
+contributions per destination; rank held by zones without outgoing trips is
+spread evenly.  Iteration stops when the ranks no longer change (L1 distance
+below ``TOLERANCE``), which reaches the unique fixed point to double
+precision.  Lineage is cut every few iterations with ``checkpoint()`` in the
+session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,62 +18,84 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
-ITERATIONS = 30
+TOLERANCE = 1e-13
+MAX_ITERATIONS = 500
 CHECKPOINT_EVERY = 5
 # The rank table has one row per zone; it is broadcast only below this size.
 BROADCAST_NODES = 1_000_000
 
 
+def zone_pairs(trips: DataFrame) -> DataFrame:
+    """(src, dst, weight): trips per pickup and dropoff zone, NULL zones kept."""
+    return trips.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")).agg(
+        F.count(F.lit(1)).cast("double").alias("weight")
+    )
+
+
 def zone_edges(trips: DataFrame) -> DataFrame:
     """(src, dst, weight): trips from each pickup zone to each dropoff zone."""
-    return (
-        trips.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
-        .groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"))
-        .agg(F.count(F.lit(1)).cast("double").alias("weight"))
-    )
+    return zone_pairs(trips).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
-def zone_pagerank(trips: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
-    """One row per zone seen in any trip: its PageRank and its outgoing and incoming trips."""
-    edges = zone_edges(trips).checkpoint()
+def zone_pagerank(
+    trips: DataFrame,
+    damping: float = DAMPING,
+    tolerance: float = TOLERANCE,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
+    """One row per zone seen in any trip: ``zone`` and its PageRank ``rank`` (ranks sum to 1)."""
+    pairs = zone_pairs(trips).checkpoint()
+    edges = pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     norm = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")).checkpoint()
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct().checkpoint()
+    zones = (
+        pairs.select(F.col("src").alias("node"))
+        .union(pairs.select(F.col("dst").alias("node")))
+        .where(F.col("node").isNotNull())
+        .distinct()
+    )
+    senders = out_weight.select(F.col("src").alias("node"), F.lit(False).alias("dangling"))
+    nodes = (
+        zones.join(senders, "node", "left")
+        .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+        .checkpoint()
+    )
     n = nodes.count()
     if n == 0:
-        return nodes.select(F.col("node").alias("LocationID"), F.lit(0.0).alias("pagerank"))
+        return nodes.select(F.col("node").cast("int").alias("zone"), F.lit(0.0).alias("rank"))
     small = n <= BROADCAST_NODES
-    senders = norm.select("src").distinct()
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank"))
-    for i in range(iterations):
-        r = F.broadcast(ranks) if small else ranks
+
+    def _b(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    ranks = nodes.withColumn("rank", F.lit(1.0 / n)).persist()
+    dangling = ranks.where("dangling").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    for i in range(max_iterations):
         contrib = (
-            norm.join(r.withColumnRenamed("node", "src"), "src")
+            norm.join(_b(ranks.select(F.col("node").alias("src"), "rank")), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("p") * F.col("rank")).alias("incoming"))
         )
-        # Rank held by zones without outgoing trips: one number per iteration.
-        dangling = ranks.join(senders.withColumnRenamed("src", "node"), "node", "left_anti").agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0))
-        ).first()[0]
-        ranks = nodes.join(contrib, "node", "left").select(
+        new = nodes.join(_b(contrib), "node", "left").select(
             "node",
+            "dangling",
             (
                 F.lit((1.0 - damping) / n)
                 + F.lit(damping) * (F.coalesce(F.col("incoming"), F.lit(0.0)) + F.lit(dangling / n))
             ).alias("rank"),
         )
-        if (i + 1) % CHECKPOINT_EVERY == 0:
-            ranks = ranks.checkpoint()
-    out_trips = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("bigint").alias("out_trips"))
-    in_trips = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").cast("bigint").alias("in_trips"))
-    return (
-        ranks.join(out_trips, "node", "left")
-        .join(in_trips, "node", "left")
-        .select(
-            F.col("node").alias("LocationID"),
-            F.col("rank").alias("pagerank"),
-            F.coalesce("out_trips", F.lit(0)).cast("bigint").alias("out_trips"),
-            F.coalesce("in_trips", F.lit(0)).cast("bigint").alias("in_trips"),
+        new = (new.checkpoint() if (i + 1) % CHECKPOINT_EVERY == 0 else new).persist()
+        # One small job per iteration: the change since the last step and the next dangling mass.
+        delta, dangling = (
+            new.join(_b(ranks.select("node", F.col("rank").alias("old"))), "node")
+            .agg(
+                F.sum(F.abs(F.col("rank") - F.col("old"))),
+                F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)),
+            )
+            .first()
         )
-    )
+        ranks.unpersist()
+        ranks = new
+        if delta < tolerance:
+            break
+    return ranks.select(F.col("node").cast("int").alias("zone"), F.col("rank").cast("double").alias("rank"))

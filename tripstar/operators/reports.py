@@ -338,12 +338,12 @@ SELECT source_month, CAST(rank AS INTEGER) AS rank, PULocationID, n_trips FROM (
 def zone_pair_volume(trips: DataFrame) -> DataFrame:
     """Trip count and average charge for every pickup-to-dropoff zone pair, over all months."""
     return trips.groupBy("PULocationID", "DOLocationID").agg(
-        _count().alias("n_trips"), F.avg("total_amount").alias("avg_total_amount")
+        _count().alias("n_trips"), F.avg("total_amount").alias("avg_total")
     )
 
 
 ZONE_PAIR_VOLUME_SQL = """
-SELECT PULocationID, DOLocationID, count(*) AS n_trips, avg(total_amount) AS avg_total_amount
+SELECT PULocationID, DOLocationID, count(*) AS n_trips, avg(total_amount) AS avg_total
 FROM trip_records GROUP BY 1, 2
 """
 
@@ -394,23 +394,47 @@ FROM trip_records GROUP BY 1
 def zone_month_growth(trips: DataFrame) -> DataFrame:
     """Month-over-month change in pickups per zone and file month.
 
-    ``prev_trips`` is the zone's count in the preceding file month present
-    in the data (NULL for the first); ``growth`` is the relative change.
+    Months are the file months present in the data, in order.  ``prev_trips``
+    is the zone's count in the preceding month of that list: 0 when the zone
+    had no pickups then, NULL for the first month.  ``change`` is
+    ``n_trips - prev_trips``.
+
+    The month list has one row per monthly file, so it is numbered with a
+    global window and broadcast; the zone counts are then compared with a
+    per-zone window, without a self-join.
     """
     counts = trips.groupBy("PULocationID", MONTH).agg(_count().alias("n_trips"))
-    w = Window.partitionBy("PULocationID").orderBy(MONTH)
-    prev = F.lag("n_trips").over(w)
+    months = counts.select(MONTH).distinct().withColumn("__m", F.row_number().over(Window.orderBy(MONTH)))
+    w = Window.partitionBy("PULocationID").orderBy("__m")
+    prev_m = F.lag("__m").over(w)
+    prev_n = F.lag("n_trips").over(w)
+    prev = (
+        F.when(F.col("__m") == 1, F.lit(None).cast("bigint"))
+        .when(prev_m == F.col("__m") - 1, prev_n)
+        .otherwise(F.lit(0).cast("bigint"))
+    )
     return (
-        counts.withColumn("prev_trips", prev)
-        .withColumn("change", F.col("n_trips") - F.col("prev_trips"))
-        .withColumn("growth", F.when(F.col("prev_trips") > 0, F.col("change") / F.col("prev_trips")))
+        counts.join(F.broadcast(months), MONTH)
+        .withColumn("prev_trips", prev)
+        .select(
+            "PULocationID",
+            MONTH,
+            "n_trips",
+            "prev_trips",
+            (F.col("n_trips") - F.col("prev_trips")).alias("change"),
+        )
     )
 
 
 ZONE_MONTH_GROWTH_SQL = """
-SELECT PULocationID, source_month, n_trips, prev_trips, n_trips - prev_trips AS change,
-       CASE WHEN prev_trips > 0 THEN (n_trips - prev_trips) / prev_trips END AS growth
-FROM (SELECT PULocationID, source_month, count(*) AS n_trips,
-             lag(count(*)) OVER (PARTITION BY PULocationID ORDER BY source_month) AS prev_trips
-      FROM trip_records GROUP BY 1, 2)
+WITH c AS (SELECT PULocationID, source_month, count(*) AS n_trips FROM trip_records GROUP BY 1, 2),
+     m AS (SELECT source_month, lag(source_month) OVER (ORDER BY source_month) AS prev_month
+           FROM (SELECT DISTINCT source_month FROM trip_records)),
+     p AS (SELECT c.PULocationID, c.source_month, c.n_trips,
+                  CASE WHEN m.prev_month IS NULL THEN NULL
+                       ELSE coalesce((SELECT n_trips FROM c AS b
+                                      WHERE b.PULocationID IS NOT DISTINCT FROM c.PULocationID
+                                        AND b.source_month = m.prev_month), 0) END AS prev_trips
+           FROM c JOIN m USING (source_month))
+SELECT PULocationID, source_month, n_trips, prev_trips, n_trips - prev_trips AS change FROM p
 """
