@@ -62,10 +62,12 @@ def word_spans(data: np.ndarray, separators: np.ndarray = WHITE_SPACE) -> tuple[
 
 
 def word_hashes(
-    data: np.ndarray, fold_case: bool = False, separators: np.ndarray = WHITE_SPACE
+    data: np.ndarray, fold_case: bool = False, separators: np.ndarray = WHITE_SPACE, prefix: int | None = None
 ) -> np.ndarray:
-    """A 64-bit hash of each word, from running sums over the bytes."""
+    """A 64-bit hash of each word, or of its first ``prefix`` bytes, from running sums over the bytes."""
     starts, ends = word_spans(data, separators)
+    if prefix:
+        ends = np.minimum(ends, starts + prefix)
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
     up, down = _byte_powers(len(data) + 1)

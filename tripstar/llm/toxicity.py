@@ -16,15 +16,23 @@ from tripstar.llm.text import PUNCTUATION, as_bytes, mix, window_hashes, word_ha
 
 #: Hashed features: 2 to this power, the first being the intercept.
 BITS = 22
+#: A word's first bytes, so many of them, stand for its inflected forms.
+STEM_BYTES = (4, 5, 6, 7, 8)
 TRAINING_DOCS = 15_000
-PASSES = 3
+PASSES = 5
+#: Features found in fewer training documents are left out; they would learn single documents by heart.
+MIN_DOCS = 8
 
 
 def features(text: bytes | None) -> np.ndarray:
-    """Hashed words, pairs of neighbours and pairs one word apart, in lower case, with repeats."""
-    words = word_hashes(as_bytes(text), fold_case=True, separators=PUNCTUATION)
+    """Hashed words, word stems, pairs of neighbours and pairs one word apart, in lower case, with repeats."""
+    data = as_bytes(text)
+    words = word_hashes(data, fold_case=True, separators=PUNCTUATION)
+    stems = [
+        mix(word_hashes(data, fold_case=True, separators=PUNCTUATION, prefix=n) + np.uint64(n)) for n in STEM_BYTES
+    ]
     apart = mix(words[:-2] * np.uint64(3) + words[2:] * np.uint64(5))
-    found = np.concatenate([words, window_hashes(words, 2), apart])
+    found = np.concatenate([words, *stems, window_hashes(words, 2), apart])
     return (found >> np.uint64(64 - BITS)).astype(np.uint32)
 
 
@@ -73,12 +81,15 @@ def train(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCS) -> tupl
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [r for b in batches for r in zip(*(b[c].to_pylist() for c in ("doc_id", "toxic", "features")))]
         rows.sort()
+        indexes = [np.frombuffer(found, dtype=np.uint32) for _, _, found in rows]
+        docs_with = np.bincount(np.concatenate([np.zeros(1, np.uint32), *indexes]), minlength=1 << BITS)
+        docs_with[0] = 0
+        indexes = [np.append(index[docs_with[index] >= MIN_DOCS], np.uint32(0)) for index in indexes]
         order = np.random.default_rng(1)
         model = Ftrl()
         for _ in range(PASSES):
             for k in order.permutation(len(rows)):
-                index = np.frombuffer(rows[k][2], dtype=np.uint32)
-                model.learn(np.append(index[index > 0], np.uint32(0)), rows[k][1])
+                model.learn(indexes[k], rows[k][1])
         seen = np.flatnonzero(model.n)
         weights = model.weights(seen)
         yield pa.RecordBatch.from_arrays(
