@@ -50,10 +50,12 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int
         .groupBy("h1", "h2")
         .agg(F.count("*").alias("docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("docs") >= min_docs)
-        .select("h1", "h2", "keeper")
+        .select(F.struct("h1", "h2").alias("line"), "keeper")
     )
+    # Joined on one struct, the counts are shuffled anew, which lets Spark split the lines of a frequent key.
     dropped = (
-        keys.join(shared, ["h1", "h2"])
+        keys.select("doc_id", "pos", F.struct("h1", "h2").alias("line"))
+        .join(shared, "line")
         .where(F.col("doc_id") != F.col("keeper"))
         .groupBy(F.col("doc_id").alias("__doc_id"))
         .agg(F.collect_set("pos").alias("__dropped"))
