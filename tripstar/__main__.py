@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from tripstar.model import MONTH
 from tripstar.plans import ingest, loads, models
 from tripstar.plans import reports as report_jobs
+from tripstar.plans.deliveries import load_conformed
 from tripstar.plans.warehouse import Warehouse
 from tripstar.session import ensure_checkpoint_dir
 from tripstar.sources.tables import trip_records, trip_text_rows
-from tripstar.sources.trips import conformed, month_rows, months_of
+from tripstar.sources.trips import month_rows, months_of
 
 REPORT_MODULES = (report_jobs, ingest, loads, models)
 
@@ -36,7 +37,10 @@ def _month_source(spark: SparkSession, data_dir: str, month: str):
     trips = trip_records(spark, data_dir)
     if trips.where(F.col(MONTH) == month).limit(1).count():
         return month_rows(trips, month)
-    return conformed(month_rows(trip_text_rows(spark, data_dir), month))
+    drifted = month_rows(trip_text_rows(spark, data_dir), month)
+    if drifted.isEmpty():
+        raise SystemExit(f"{data_dir} holds no trips of {month}; nothing was loaded")
+    return drifted
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -69,14 +73,15 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "land":
         ingest.extract_months_to_raw(spark, args.data_dir, args.raw_root).orderBy(MONTH).show(100, False)
     elif args.command == "load-month":
-        print(Warehouse(spark, args.warehouse).load_month(_month_source(spark, args.data_dir, args.month), args.month))
+        rows = _month_source(spark, args.data_dir, args.month)
+        print(load_conformed(Warehouse(spark, args.warehouse), rows, args.month))
     elif args.command == "backfill":
         wh = Warehouse(spark, args.warehouse)
         for result in loads.backfill(wh, trip_records(spark, args.data_dir)):
             print(result)
         text = trip_text_rows(spark, args.data_dir)
         for month in months_of(text):
-            print(wh.load_month(conformed(month_rows(text, month)), month))
+            print(load_conformed(wh, month_rows(text, month), month))
     elif args.command == "rebuild":
         print(Warehouse(spark, args.warehouse).rebuild(trip_records(spark, args.data_dir)))
     elif args.command == "snapshot":

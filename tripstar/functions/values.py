@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tripstar.model import FILE_NAME_PREFIX, FILE_NAME_SUFFIX, MONTH
 
 
+#: What counts as white space around a text value.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def normalized_double(col: Column | str) -> Column:
     """The value with -0.0 turned into 0.0; NaN and NULL unchanged.
 
@@ -21,7 +25,7 @@ def normalized_double(col: Column | str) -> Column:
 def normalize_flag(col: Column | str = "store_and_fwd_flag") -> Column:
     """The store-and-forward flag trimmed of white space and upper-cased."""
     col = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.trim(col))
+    return F.upper(F.btrim(col, F.lit(WHITE_SPACE)))
 
 
 def monthly_file_name(month: Column | str = MONTH) -> Column:

@@ -76,24 +76,22 @@ def new_datetime_members(
 
 
 def pickup_months_filter(df: DataFrame):
-    """A pushed-down filter keeping stored members whose pickup falls in a month the load has.
+    """A filter on stored members that keeps those whose pickup falls in a month the load has.
 
-    Only those members can equal one of the load's pairs.  Stored members
-    are written sorted by pickup, so Parquet row-group statistics skip the
-    rest of the history; the list has one entry per calendar month present
-    in the load, so it stays small.
+    Only those members can equal one of the load's pairs.  It compares the
+    stored year and month, whole numbers whose Parquet statistics let a scan skip
+    the rest of the history; those of wall-clock timestamps are not used.  The list
+    has one entry per calendar month present in the load, so it stays small.
     """
-    months = [
-        r[0]
-        for r in df.where(F.col(PICKUP).isNotNull())
-        .select(F.date_format(PICKUP, "yyyy-MM").alias("m"))
+    months = (
+        df.where(F.col(PICKUP).isNotNull())
+        .select(F.year(PICKUP).alias("year"), F.month(PICKUP).alias("month"))
         .distinct()
         .collect()
-    ]
+    )
     cond = F.lit(False)
-    for month in months:
-        lo = F.to_timestamp_ntz(F.lit(f"{month}-01 00:00:00"))
-        cond = cond | ((F.col(PICKUP) >= lo) & (F.col(PICKUP) < F.add_months(lo, 1).cast("timestamp_ntz")))
+    for year, month in months:
+        cond = cond | ((F.col("pick_year") == year) & (F.col("pick_month") == month))
     return cond
 
 

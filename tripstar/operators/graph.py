@@ -98,4 +98,6 @@ def zone_pagerank(
         ranks = new
         if delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iterations} steps")
     return ranks.select(F.col("node").cast("int").alias("zone"), F.col("rank").cast("double").alias("rank"))

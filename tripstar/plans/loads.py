@@ -40,10 +40,11 @@ from tripstar.operators.dimensions import (
 )
 from tripstar.operators.numbering import batch_of, last_id, number_rows, staging_scope
 from tripstar.plans.ingest import CONFORM_TRIP_TEXT_SQL
+from tripstar.plans.deliveries import load_conformed
 from tripstar.plans.warehouse import DimensionStore, Warehouse
 from tripstar.session import work_dir
 from tripstar.sources.tables import trip_records, trip_text_rows
-from tripstar.sources.trips import conformed, month_rows, months_of, rejected
+from tripstar.sources.trips import month_rows, months_of
 
 DRIFTED_MONTH = "2025-01"
 DIMENSIONS_BY_KEY = {d.key: d for d in VALUE_DIMENSIONS}
@@ -251,7 +252,7 @@ def backfill_months(spark: SparkSession, data_dir: str, root: str | None = None)
     backfill(wh, trips)
     text = trip_text_rows(spark, data_dir)
     for month in months_of(text):
-        wh.load_month(conformed(month_rows(text, month)), month)
+        load_conformed(wh, month_rows(text, month), month)
     return wh.load_log().select(
         MONTH,
         "load_order",
@@ -284,9 +285,8 @@ def load_drifted_month(spark: SparkSession, data_dir: str, root: str | None = No
     root = _root(spark, root, "warehouse")
     wh = bulk_warehouse(spark, trips, f"{root}/star")
     text = trip_text_rows(spark, data_dir)
-    rejected(text).write.mode("overwrite").parquet(f"{root}/quarantine")
     for month in months_of(text):
-        wh.load_month(conformed(month_rows(text, month)), month)
+        load_conformed(wh, month_rows(text, month), month)
     return fact_columns(wh.fact(months_of(text)))
 
 

@@ -9,6 +9,8 @@ Layout below ``root``::
     datetime_dim/source_month=YYYY-MM/   members added by that load
     fact_table/source_month=YYYY-MM/     trips of that monthly file
     load_log/source_month=YYYY-MM/       one row per finished load
+    quarantine/source_month=YYYY-MM/     rows that could not convert, with the reason
+    delivery_log/source_month=YYYY-MM/   row count and checksum of each file of a month
 
 A load writes the four value dimensions (each a new version next to the old
 one, so the stored dimension stays readable until the merged one exists),
@@ -63,6 +65,8 @@ from tripstar.sources import fs
 from tripstar.sources.trips import months_of
 
 VERSION = "loaded"
+QUARANTINE = "quarantine"
+DELIVERY_LOG = "delivery_log"
 MAX_ROWS_PER_FILE = 500_000
 
 LOG_SCHEMA = T.StructType(
@@ -163,7 +167,9 @@ class Warehouse:
         paths = [self._partition_path(table, column, v) for v in values]
         if not paths:
             return None
-        data_schema = self.spark.read.parquet(paths[-1]).schema
+        # Monthly files may have columns that others lack; the other tables always have the same.
+        merge = table == FACT_TABLE
+        data_schema = self.spark.read.option("mergeSchema", merge).parquet(*(paths if merge else paths[-1:])).schema
         schema = T.StructType(data_schema.fields + [T.StructField(column, T.StringType())])
         return self.spark.read.option("basePath", self.path(table)).schema(schema).parquet(*paths)
 
@@ -182,6 +188,23 @@ class Warehouse:
     def finished_months(self) -> list[str]:
         return [r[MONTH] for r in self.log_rows()]
 
+    # ------------------------------------------------- rejected and delivered rows
+    def write_quarantine(self, rows: DataFrame, month: str) -> None:
+        """Keep the rows of ``month`` that could not convert, each with its reason."""
+        self._write_partition(rows, QUARANTINE, MONTH, month)
+
+    def write_delivered_parts(self, month: str, parts: list[tuple[int, str]]) -> None:
+        """Note row count and checksum of the files that ``month`` is loaded from."""
+        rows = self.spark.createDataFrame(parts, "trips long, checksum string")
+        self._write_partition(rows.coalesce(1), DELIVERY_LOG, MONTH, month)
+
+    def delivered_parts(self, month: str) -> set[tuple[int, str]]:
+        """Row counts and checksums of the files of a month; none if it was not loaded from files."""
+        path = self._partition_path(DELIVERY_LOG, MONTH, month)
+        if not fs.exists(self.spark, path):
+            return set()
+        return {tuple(row) for row in self.spark.read.parquet(path).collect()}
+
     # ------------------------------------------------------------- readers
     def dimension(self, spec: ValueDimension, as_of: str | None = None) -> DataFrame | None:
         """The value dimension as of load ``as_of`` (default: the last finished load).
@@ -256,8 +279,6 @@ class Warehouse:
         done = [r[MONTH] for r in log]
         if month in done:
             return LoadResult(month, "skipped")
-        if done and month < done[-1]:
-            raise ValueError(f"cannot load {month} after the later month {done[-1]}")
         with staging_scope(self.spark):
             return self._load(rows, month, log, done)
 

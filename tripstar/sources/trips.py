@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.functions.conform import conform_trip_text, reject_reason
-from tripstar.model import MONTH, TRIP_SCHEMA
+from tripstar.functions.conform import CODE_COLUMNS, conform_trip_text, reject_reason
+from tripstar.model import DROPOFF, MONTH, PICKUP, TRIP_SCHEMA
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -54,9 +54,10 @@ def months_of(df: DataFrame) -> list[str]:
 
 
 def is_drifted(df: DataFrame) -> bool:
-    """True when the timestamps are stored as text."""
+    """True when a timestamp is stored as text or a code as a number with a fraction."""
     types = dict(df.dtypes)
-    return any(types.get(c) == "string" for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime"))
+    fractions = any(types.get(c, "").startswith(("double", "float", "decimal")) for c in CODE_COLUMNS)
+    return fractions or any(types.get(c) == "string" for c in (PICKUP, DROPOFF))
 
 
 def conformed(df: DataFrame) -> DataFrame:

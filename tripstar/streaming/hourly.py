@@ -12,7 +12,7 @@ hourly totals are merged into a result table in each micro-batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,11 @@ HOURLY_SCHEMA = T.StructType(
 STATE_SCHEMA = T.StructType([T.StructField("max_pickup", T.TimestampNTZType())])
 
 
+def hour_of(ts: str) -> Column:
+    """The full hour of a wall-clock timestamp, built from its parts so that no time zone shifts it."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def in_range_pickups(stream: DataFrame) -> DataFrame:
     return stream.where(F.col(PICKUP).isNotNull() & in_file_window())
 
@@ -47,7 +52,7 @@ def hourly_batch(spark: SparkSession, root: str, delay_hours: int):
             text = watermark.strftime("%Y-%m-%d %H:%M:%S.%f")
             cutoff = F.to_timestamp_ntz(F.lit(text)) - F.expr(f"INTERVAL {delay_hours} HOURS")
             rows = batch.where(F.col(PICKUP) > cutoff)
-        counts = rows.groupBy(F.date_trunc("hour", PICKUP).cast("timestamp_ntz").alias("window_start")).agg(
+        counts = rows.groupBy(hour_of(PICKUP).alias("window_start")).agg(
             F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("revenue")
         )
         merged = (

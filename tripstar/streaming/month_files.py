@@ -1,14 +1,11 @@
 """Load monthly trip files into the warehouse as they arrive in a folder.
 
-The folder is read with Structured Streaming's file source, one file per
-micro-batch, so each monthly file is one load.  Each batch is loaded through
-:meth:`Warehouse.load_month`: dimensions first, the fact last.  Progress is
-kept twice: the stream's checkpoint records which files were processed, and
-the warehouse's load log records which months are finished.  After a
-restart, a batch that was processed but not yet checkpointed is replayed and
-skipped month by month; a month that stopped part-way is redone.  A file
-delivered again under its old name is ignored by the file source, and under
-a new name by the load log.
+Structured Streaming's file source finds the new files; each batch hands their
+paths to :func:`load_deliveries` in the order of arrival.  All files that wait
+come in one batch, so a month in several parts is loaded whole.  Progress is
+kept twice: the stream's checkpoint records which files were seen, and the
+warehouse's load log which months are finished.  A batch that is replayed after
+a restart skips finished months and redoes one that stopped part-way.
 """
 
 from __future__ import annotations
@@ -16,18 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripstar.model import TRIP_SCHEMA
+from tripstar.plans.deliveries import load_deliveries
 from tripstar.plans.warehouse import Warehouse
-from tripstar.sources.trips import month_rows, months_of, to_model_types
+
+
+#: What Spark knows of a file; the content is never read here.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def load_batch(wh: Warehouse):
-    """A foreachBatch function that loads each month of a micro-batch in ascending order."""
+    """A foreachBatch function that loads the files of a micro-batch."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows = to_model_types(batch)
-        for month in months_of(rows):
-            wh.load_month(month_rows(rows, month), month)
+        # One row per file: the batch holds paths, not trips.
+        files = batch.orderBy("modificationTime", "path").collect()
+        load_deliveries(wh, [file["path"] for file in files])
 
     return run
 
@@ -40,9 +40,10 @@ def start_month_file_loader(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the loader over ``source_dir``; with ``available_now`` it stops when the folder is drained."""
-    stream = spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source_dir)
+    files = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", "*.parquet").load(source_dir)
     writer = (
-        stream.writeStream.foreachBatch(load_batch(Warehouse(spark, warehouse_root)))
+        files.select("path", "modificationTime")
+        .writeStream.foreachBatch(load_batch(Warehouse(spark, warehouse_root)))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
