@@ -1,0 +1,101 @@
+"""Tokens, languages, labels, mixing and neighbours on made-up rows and on held-out documents."""
+
+from __future__ import annotations
+
+import base64
+import math
+import os
+from collections import Counter
+
+import numpy as np
+import pytest
+import tiktoken
+from pyspark.sql import functions as F
+from made_up_docs import docs, no_docs, rows
+
+from tripstar.llm import language, quality, rules, toxicity
+from tripstar.llm.bpe import SPLIT_PATTERN, load_tokenizer
+from tripstar.llm.mixing import mix_sources
+from tripstar.llm.neighbours import nearest
+
+
+def folder(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def test_tokens_equal_those_of_tiktoken(spark, docs, no_docs):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+    reference = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokenizer = load_tokenizer(spark, path)
+    coded = docs.withColumn("ids", tokenizer.encode("text")).withColumn("back", tokenizer.decode("ids"))
+    for row in coded.collect():
+        assert row.ids == (None if row.text is None else reference.encode_ordinary(row.text))
+        assert row.back == (None if row.text is None else row.text.encode())
+    assert no_docs.select(tokenizer.encode("text")).count() == 0
+
+
+def test_mixing_reaches_the_weights_and_repeats_itself(spark, docs, no_docs):
+    many = spark.range(40_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 10 > 0, "big").otherwise("small").alias("source"))
+    mixed = mix_sources(many, {"big": 1, "small": 3})
+    counts = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert math.isclose(counts["small"], 30_000, rel_tol=0.05) and math.isclose(counts["big"], 10_000, rel_tol=0.05)
+    assert mixed.where("source = 'small'").groupBy("doc_id").count().where("count > 4").count() > 0
+    once, again = (Counter((r.doc_id, r.copy) for r in mix_sources(d).collect()) for d in (docs, docs.repartition(7)))
+    assert once == again
+    assert mix_sources(docs, {}).count() == 0 and mix_sources(no_docs).count() == 0
+
+
+def test_neighbours_equal_brute_force(spark):
+    rng = np.random.default_rng(4)
+    vectors = [rng.normal(size=24).tolist() for _ in range(400)] + [[0.0] * 24, None, [1.0] * 3, [math.nan] * 24]
+    vectors += [vectors[7]] * 6
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    found = nearest(table, table.where("vec_id % 50 = 0 OR vec_id > 398")).collect()
+    usable = {r.vec_id: np.array(r.embedding) for r in table.collect() if r.vec_id < 400 or r.vec_id > 403}
+    for q in {r.query_id for r in found}:
+        near = {v: float(x @ usable[q] / np.linalg.norm(x) / np.linalg.norm(usable[q])) for v, x in usable.items() if v != q}
+        best = sorted(near, key=lambda v: (-round(near[v], 12), v))[:5]
+        assert [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q] == best
+    assert nearest(table.limit(0), table).count() == 0
+
+
+def test_languages_of_held_out_documents(spark, docs):
+    data = folder("sf0.01")
+    found = language.identified_languages(spark, data).join(spark.read.parquet(f"{data}/documents.parquet"), "doc_id")
+    assert found.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
+    model = language.train(spark.read.parquet(f"{data}/documents.parquet").limit(100))
+    odd = language.identify(docs.where("text IS NULL OR trim(text) = ''"), model)
+    assert {(r.lang_pred, r.score, r.lang_accepted) for r in odd.collect()} == {("und", 0.0, False)}
+    with pytest.raises(ValueError):
+        language.train(docs.where("text IS NULL"))
+
+
+@pytest.mark.parametrize(
+    ("job", "verdict", "label", "least"),
+    [
+        (toxicity.scored_toxicity, "predicted", "toxic", 0.9),
+        (quality.scored_quality, "predicted", "quality", 0.9),
+        (rules.judged_documents, "kept", "quality", 0.85),
+    ],
+)
+def test_labels_of_documents(spark, job, verdict, label, least):
+    data = folder("sf0.01")
+    scored = job(spark, data).join(spark.read.parquet(f"{data}/labels.parquet"), "doc_id")
+    if "held_out" in scored.columns:
+        scored = scored.where("held_out")
+    assert scored.agg(F.avg((F.col(verdict).cast("int") == F.col(label)).cast("int"))).first()[0] >= least
+
+
+def test_rules_count_words_lines_and_repeats(docs, rows):
+    labeller = rules.LineLabeller(np.zeros((11, 2)), np.zeros((2, 2)))
+    for row in rules.apply_rules(docs, labeller).collect():
+        text = row.text or ""
+        words = text.encode().split()
+        triples = Counter(zip(words, words[1:], words[2:]))
+        repeated = {k + j for k, t in enumerate(zip(words, words[1:], words[2:])) if triples[t] > 1 for j in range(3)}
+        lines = [line for line in text.split("\n") if line.encode().split()]
+        expected = (len(words), sum(len(w.decode()) for w in words), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(repeated))
+        assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == expected
+        assert row.kept == (len(words) >= 50 and 100 * len(repeated) <= 50 * len(words))
