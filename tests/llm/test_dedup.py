@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 from made_up_docs import docs, no_docs, rows
 
+from tripstar.llm.components import connected_components
 from tripstar.llm.lines import SHARED_LINES_REMOVED_SQL, drop_shared_lines, shared_lines_removed
 from tripstar.llm.passages import remove_repeated_passages
 from tripstar.llm.similar import bit_sketch, bits_apart, link_similar, sketch_keys
@@ -98,6 +99,19 @@ def test_linked_sets_always_meet():
         assert bits_apart(one, other[None])[0] <= len(np.setxor1d(a, b))
 
 
+def test_components_of_chains_and_random_graphs(spark):
+    rng = np.random.default_rng(1)
+    edges = [(k, k + 1) for k in range(1000, 1060)] + [(k * 7 % 61 + 2000, (k + 1) * 7 % 61 + 2000) for k in range(60)]
+    edges += [tuple(map(int, e)) for e in rng.integers(0, 300, (200, 2))]
+    of = {v: v for e in edges if e[0] != e[1] for v in e}
+    for _ in of:
+        for a, b in edges:
+            if a != b:
+                of[a] = of[b] = min(of[a], of[b])
+    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    assert {r.vertex: r.component for r in found} == of and len(found) == len(of)
+
+
 def test_empty_tables_give_no_rows(no_docs):
     assert drop_shared_lines(no_docs).count() == 0
     assert remove_repeated_passages(no_docs).count() == 0
