@@ -23,7 +23,9 @@ NEIGHBOURS = 5
 BITS_PER_DIMENSION = 4
 #: Width of the error bounds in standard errors.
 BOUND = 3.5
+#: Vectors in a block: at most so many, and at least so many where there are few vectors.
 BLOCK_ROWS = 50_000
+LEAST_BLOCK_ROWS = 2_000
 #: Estimates held in memory at a time.
 _CELLS = 4_000_000
 
@@ -106,7 +108,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     sizes = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").limit(1).collect()
     length, total = sizes[0] if sizes else (0, 0)
     rows, asked = (x.where(F.size("embedding") == length) for x in (rows, asked))
-    n_blocks = max(math.ceil(total / BLOCK_ROWS), 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_blocks = max(1, math.ceil(total / min(BLOCK_ROWS, max(LEAST_BLOCK_ROWS, total // (2 * partitions)))))
     n_query_blocks = max(1, math.ceil(asked.count() / BLOCK_ROWS))
 
     def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
