@@ -42,7 +42,12 @@ def loaded(spark):
         lambda df: df.withColumn("passenger_count", F.col("passenger_count") + F.when(F.hour("tpep_pickup_datetime") == 6, 0.5).otherwise(0.0)),
     )
     empty = write("yellow_tripdata_2024-01.parquet", [])
+    # A few bytes made up to stand for a download that broke off.
+    broken = f"{root}/yellow_tripdata_2023-12.parquet"
+    with open(broken.removeprefix("file:"), "w") as file:
+        file.write("PAR1 truncated")
     wh = Warehouse(spark, f"{root}/warehouse")
+    assert [d.status for d in load_deliveries(wh, [broken])] == ["unreadable"]
     found = load_deliveries(wh, [first, empty, second, again])
     found += load_deliveries(wh, [february, again])
     late = load_deliveries(wh, [write("late_2024-03.parquet", [_trip(9, "2024-03")])])

@@ -12,6 +12,7 @@ import re
 from dataclasses import dataclass
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ from tripstar.plans.warehouse import Warehouse
 from tripstar.sources.trips import conformed, month_rows, months_of, rejected
 
 LATE_PARTS = "late_parts"
+#: Parts of Spark's messages about files that are damaged, not just out of reach.
+DAMAGED = ("is not a Parquet file", "UNABLE_TO_INFER_SCHEMA", "corrupted footer")
 _MONTH_IN_NAME = re.compile(r"\d{4}-(?:0[1-9]|1[0-2])")
 
 
@@ -54,8 +57,10 @@ def _read(wh: Warehouse, path: str) -> list[tuple[str, DataFrame]]:
         rows = wh.spark.read.parquet(path)
         if rows.isEmpty():
             return []
-    except PySparkException:
-        return []
+    except (PySparkException, Py4JJavaError) as error:
+        if any(sign in str(error) for sign in DAMAGED):
+            return []
+        raise
     if named:
         return [(named[0], rows.withColumn(MONTH, F.lit(named[0])))]
     if MONTH not in rows.columns:
