@@ -115,3 +115,24 @@ def test_every_trip_is_scored_and_an_outlier_stands_out(spark):
     assert len(rows) == len(base)
     flagged = [r for r in rows if r["is_anomaly"]]
     assert [r["fare_amount"] for r in flagged] == [250.0]
+
+
+def test_rare_trips_are_judged_by_their_length(spark):
+    T = dt.datetime(2024, 1, 1, 8, 0)
+
+    def trip(miles, fare, pickup_zone, dropoff_zone):
+        return (1, T, T + dt.timedelta(minutes=5 * miles), 1, float(miles), 1, "N", pickup_zone, dropoff_zone, 1,
+                fare, 0.0, 0.5, 0.0, 0.0, 1.0, fare + 1.5, 0.0, "2024-01")
+
+    # Made-up trips: many short ones, and two long ones alone in their groups, one of them absurdly dear.
+    common = [trip(2 + i % 3, 9.0 + 3 * (i % 3) + (i % 7) * 0.5, 10, 20) for i in range(200)]
+    trips = spark.createDataFrame([*common, trip(20, 70.0, 30, 40), trip(40, 5_000.0, 50, 60)], TRIP_SCHEMA)
+    flagged = score_fares(number_rows(trips, [F.col("fare_amount").asc()], "tripID")).where("is_anomaly")
+    assert [r["fare_amount"] for r in flagged.collect()] == [5_000.0]
+
+
+def test_predicted_trips_keep_their_ids(spark):
+    _, test = models.train_and_test(spark, PATH, models.TRAIN_UNTIL, models.PREDICT_MONTHS)
+    fact = models.numbered_fact(spark, PATH).where(F.col("source_month").isin(models.PREDICT_MONTHS))
+    assert test.count() == fact.count() > 0
+    assert test.exceptAll(fact.select(test.columns)).isEmpty()

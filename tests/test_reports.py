@@ -39,6 +39,7 @@ CASES = {
     "running_revenue_by_day": reports.RUNNING_REVENUE_BY_DAY_SQL,
     "weekday_weekend_split": reports.WEEKDAY_WEEKEND_SPLIT_SQL,
     "amount_totals_by_month": reports.AMOUNT_TOTALS_BY_MONTH_SQL,
+    "peak_active_trips": reports.PEAK_ACTIVE_TRIPS_SQL,
     "approx_top_zone_pairs": approx.APPROX_TOP_ZONE_PAIRS_SQL,
 }
 FOLDERS = ["sf0.01"] + (["odd"] if odd_dir() else [])

@@ -438,3 +438,47 @@ WITH c AS (SELECT PULocationID, source_month, count(*) AS n_trips FROM trip_reco
            FROM c JOIN m USING (source_month))
 SELECT PULocationID, source_month, n_trips, prev_trips, n_trips - prev_trips AS change FROM p
 """
+
+
+def peak_active_trips(trips: DataFrame) -> DataFrame:
+    """For each day the most trips under way at one instant, and the first such instant.
+
+    A trip counts from its pickup up to, not including, its dropoff, if it
+    takes more than no time and at most 24 hours.  Pickups and dropoffs are
+    added up per instant before a day's instants come together, so a day
+    never holds more rows than it has distinct timestamps.
+    """
+    length = F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col(DROPOFF))
+    last_day = F.to_date(F.col(DROPOFF) - F.expr("INTERVAL '0.000001' SECOND"))
+    by_day = trips.where((length > 0) & (length <= 24 * 3_600 * 1_000_000)).select(
+        PICKUP, DROPOFF, F.explode(F.sequence(F.to_date(PICKUP), last_day)).alias("day")
+    )
+    begins = F.greatest(F.col(PICKUP), F.col("day").cast("timestamp_ntz"))
+    changes = by_day.select(
+        "day",
+        F.inline(
+            F.array(
+                F.struct(begins.alias("at"), F.lit(1).alias("change")),
+                F.struct(F.col(DROPOFF).alias("at"), F.lit(-1).alias("change")),
+            )
+        ),
+    ).where(F.to_date("at") == F.col("day"))
+    so_far = Window.partitionBy("day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    active = changes.groupBy("day", "at").agg(F.sum("change").alias("change")).select(
+        "day", "at", F.sum("change").over(so_far).alias("active")
+    )
+    return active.groupBy("day").agg(
+        F.max("active").alias("peak_trips"),
+        F.min_by("at", F.struct(-F.col("active"), F.col("at"))).alias("first_peak_at"),
+    )
+
+
+PEAK_ACTIVE_TRIPS_SQL = """
+WITH t AS (SELECT tpep_pickup_datetime AS b, tpep_dropoff_datetime AS e FROM trip_records
+           WHERE date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) BETWEEN 1 AND 86400000000),
+     moments AS (SELECT b AS moment FROM t
+                 UNION SELECT date_trunc('day', e) FROM t WHERE b < date_trunc('day', e) AND date_trunc('day', e) < e),
+     counted AS (SELECT moment, count(*) AS n FROM moments JOIN t ON b <= moment AND moment < e GROUP BY moment)
+SELECT CAST(moment AS DATE) AS day, n AS peak_trips, moment AS first_peak_at FROM counted
+QUALIFY row_number() OVER (PARTITION BY CAST(moment AS DATE) ORDER BY n DESC, moment) = 1
+"""

@@ -41,6 +41,7 @@ from tripstar.operators.dimensions import (
 from tripstar.operators.numbering import batch_of, last_id, number_rows, staging_scope
 from tripstar.plans.ingest import CONFORM_TRIP_TEXT_SQL
 from tripstar.plans.deliveries import load_conformed
+from tripstar.plans.snapshot import Snapshot
 from tripstar.plans.warehouse import DimensionStore, Warehouse
 from tripstar.session import work_dir
 from tripstar.sources.tables import trip_records, trip_text_rows
@@ -294,19 +295,18 @@ def star_table_snapshot(spark: SparkSession, data_dir: str, root: str | None = N
     """A stored copy of the star view, rebuilt whole after every monthly load.
 
     Merges renumber dimension members, so no row may keep an ID of an
-    earlier numbering: each load writes a complete new copy next to the old
-    one, and the copy of the last finished load is the current one.
+    earlier numbering: each load writes a complete new copy, which then takes
+    the place of the old one.  ``Snapshot(spark, f"{root}/star_snapshot")``
+    reads the current copy in any session.
     """
     root = _root(spark, root, "warehouse")
     wh = Warehouse(spark, f"{root}/star")
     trips = trip_records(spark, data_dir)
-    snapshot = f"{root}/star_snapshot"
-    current = None
+    snapshot = Snapshot(spark, f"{root}/star_snapshot")
     for month in months_of(trips):
         wh.load_month(month_rows(trips, month), month)
-        wh.star_view(name=None).write.mode("overwrite").parquet(f"{snapshot}/after={month}")
-        current = month
-    view = spark.read.parquet(f"{snapshot}/after={current}")
+        snapshot.replace(wh.star_view(name=None))
+    view = snapshot.read()
     view.createOrReplaceTempView("star_table_snapshot")
     return view
 

@@ -146,3 +146,7 @@ def sample_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_duration_median_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_duration_median_by_zone(trip_records(spark, data_dir))
+
+
+def peak_active_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.peak_active_trips(trip_records(spark, data_dir))

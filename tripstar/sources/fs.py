@@ -36,3 +36,9 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         if not name.startswith(("_", ".")):
             return True
     return False
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself in this run."""
+    fs, p = _fs_path(spark, path)
+    fs.delete(p, True)
