@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.model import MONTH, TRIP_SCHEMA
-from tripstar.plans.warehouse import Warehouse
+from tripstar.plans.warehouse import MONTH_LENGTH, Warehouse
 from tripstar.sources.trips import conformed, month_rows, months_of, rejected
 
 LATE_PARTS = "late_parts"
@@ -108,3 +108,24 @@ def load_deliveries(wh: Warehouse, paths: list[str]) -> list[Delivered]:
         wh.load_month(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), good), month)
         found += [Delivered(path, month, "loaded") for path, _, _ in new]
     return found
+
+
+def replace_month(wh: Warehouse, rows: DataFrame, month: str) -> str:
+    """Let the rows of a corrected file take the place of a month that is already loaded.
+
+    The file is a load of its own, with IDs after all others.  Once that load is
+    recorded, the fact shows it in place of the month's earlier one; until then,
+    and if it stops part-way, the earlier one stays.  Dimensions keep all members.
+    Returns ``repeated`` if the month already holds this file, else ``replaced``.
+    """
+    loads = [load for load in wh.finished_months() if load[:MONTH_LENGTH] == month]
+    if not loads:
+        raise ValueError(f"{month} is not loaded")
+    rows = rows.withColumn(MONTH, F.lit(month))
+    checksum = _checksum(rows)
+    if wh.delivered_parts(loads[-1]) == {checksum}:
+        return "repeated"
+    load = f"{month}-corrected-{len(loads)}"
+    wh.write_delivered_parts(load, [checksum])
+    load_conformed(wh, rows, load)
+    return "replaced"

@@ -68,6 +68,8 @@ VERSION = "loaded"
 QUARANTINE = "quarantine"
 DELIVERY_LOG = "delivery_log"
 MAX_ROWS_PER_FILE = 500_000
+#: A load is named by its month, YYYY-MM; the load of a corrected month has more behind it.
+MONTH_LENGTH = 7
 
 LOG_SCHEMA = T.StructType(
     [
@@ -239,15 +241,18 @@ class Warehouse:
         return None if df is None else df.select(*DATETIME_COLUMNS, MONTH)
 
     def fact(self, months: list[str] | None = None, with_datetime_id: bool = False) -> DataFrame | None:
-        """Fact rows of the given (default: all finished) monthly loads.
+        """Fact rows of the given monthly loads (default: the last load of every month).
 
         Every source column and ``tripID``; ``with_datetime_id`` adds the
         datetime member each row was resolved to when its month was loaded.
         """
-        months = self.finished_months() if months is None else months
+        if months is None:
+            months = list({load[:MONTH_LENGTH]: load for load in self.finished_months()}.values())
         df = self._read_partitions(FACT_TABLE, MONTH, months)
         if df is None:
             return None
+        if any(len(load) > MONTH_LENGTH for load in months):
+            df = df.withColumn(MONTH, F.substring(MONTH, 1, MONTH_LENGTH))
         data = [c for c in df.columns if c not in (MONTH, TRIP_ID, DATETIME_ID)]
         return df.select(*data, MONTH, TRIP_ID, *([DATETIME_ID] if with_datetime_id else []))
 
