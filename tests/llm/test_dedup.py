@@ -99,6 +99,19 @@ def test_linked_sets_always_meet():
         assert bits_apart(one, other[None])[0] <= len(np.setxor1d(a, b))
 
 
+def test_links_hold_when_an_unlike_document_has_their_keys(spark):
+    """Of made-up triples, the second and third link; the first shares keys with both, and is read with the second."""
+    rng = np.random.default_rng(2)
+    together, alone = [], []
+    for k in range(0, 1800, 3):
+        words = [f"w{n}" for n in rng.integers(0, 1 << 40, 16)]
+        together += [(k, " ".join(words[13:] + words[3:12])), (k + 1, " ".join(words[:12]))]
+        alone.append((k + 2, " ".join(words[:13])))
+    rows = spark.sparkContext.parallelize([together, alone], 2).flatMap(list)
+    found = {r.doc_id: r.component_id for r in link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {d: d - (d % 3 == 2) for d in range(1800)}
+
+
 def test_components_of_chains_and_random_graphs(spark):
     rng = np.random.default_rng(1)
     edges = [(k, k + 1) for k in range(1000, 1060)] + [(k * 7 % 61 + 2000, (k + 1) * 7 % 61 + 2000) for k in range(60)]

@@ -19,6 +19,9 @@ SCHEMA = "bucket int, owners binary, places binary, hashes binary, again binary"
 #: Hashes that a task gathers before it writes them.
 BATCH = 4_000_000
 
+#: The bits of a hash that come back from :func:`unpack`.
+KEPT_BITS = np.uint64((1 << 56) - 1)
+
 
 def bucket_count(spark: SparkSession) -> int:
     """Two buckets per shuffle partition, so that both grow with the data."""
