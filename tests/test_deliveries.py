@@ -71,6 +71,19 @@ def test_columns_of_some_files_and_rejected_rows_are_kept(spark, loaded):
     assert wh.fact(["2024-03"]).count() == 4
 
 
+def test_further_part_of_a_month_not_loaded_from_files_is_kept(spark):
+    root = work_dir(spark, "test-unlisted")
+    trips = [_trip(h, "2024-03") for h in range(3)]
+    wh = Warehouse(spark, f"{root}/warehouse")
+    wh.load_month(spark.createDataFrame(trips[:2], TRIP_SCHEMA), "2024-03")
+    paths = [f"{root}/2024-03_{name}.parquet" for name in ("again", "further")]
+    for path, rows in zip(paths, (trips[:2], trips[1:])):
+        spark.createDataFrame(rows, TRIP_SCHEMA).write.parquet(path)
+    assert [d.status for d in load_deliveries(wh, paths)] == ["repeated", "late"]
+    assert spark.read.parquet(f"{wh.path('late_parts')}/2024-03/*").count() == 2
+    assert wh.fact().count() == 2
+
+
 def test_absent_month_is_not_recorded(spark):
     root = work_dir(spark, "test-absent")
     with pytest.raises(SystemExit):

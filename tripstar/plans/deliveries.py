@@ -50,6 +50,13 @@ def _checksum(rows: DataFrame) -> tuple[int, str]:
     return found[0], str(found[1])
 
 
+def _holds(wh: Warehouse, rows: DataFrame, month: str) -> bool:
+    """Whether every row of a file is among the month's loaded trips, as often as in the file."""
+    columns = [c for c in TRIP_SCHEMA.fieldNames() if c != MONTH]
+    new = conformed(rows).select(columns).exceptAll(wh.fact([month]).select(columns))
+    return rejected(rows).isEmpty() and new.isEmpty()
+
+
 def _read(wh: Warehouse, path: str) -> list[tuple[str, DataFrame]]:
     """The months of a file with their rows; none if it cannot be read or is empty."""
     named = _MONTH_IN_NAME.search(path.rsplit("/", 1)[-1])
@@ -74,8 +81,9 @@ def load_deliveries(wh: Warehouse, paths: list[str]) -> list[Delivered]:
     A month is loaded when its first file arrives, with every other part in
     ``paths``.  A file that comes again adds nothing.  A further part of a month
     that is already loaded is kept below ``late_parts`` and reported as late,
-    since the month's trips have their IDs.  A file that cannot be read, or holds
-    no rows, is reported and leaves its month open.
+    since the month's trips have their IDs.  If the month was not loaded from
+    files, a file comes again if the month has all its rows.  A file that cannot
+    be read, or holds no rows, is reported and leaves its month open.
     """
     found: list[Delivered] = []
     months: dict[str, list[tuple[str, DataFrame]]] = {}
@@ -88,10 +96,11 @@ def load_deliveries(wh: Warehouse, paths: list[str]) -> list[Delivered]:
     for month, parts in months.items():
         finished = month in wh.finished_months()
         known = wh.delivered_parts(month) if finished else set()
+        unlisted = finished and not known
         new = []
         for path, rows in parts:
             checksum = _checksum(rows)
-            if checksum in known or (finished and not known):
+            if checksum in known or (unlisted and _holds(wh, rows, month)):
                 found.append(Delivered(path, month, "repeated"))
                 continue
             known.add(checksum)
