@@ -72,6 +72,21 @@ def test_languages_of_held_out_documents(spark, docs):
         language.train(docs.where("text IS NULL"))
 
 
+def test_large_language_models_keep_every_run(spark):
+    """Models too large to share give the same answers, and a language of one document stays among them."""
+    known = spark.read.parquet(f"{folder('sf0.01')}/documents.parquet").select("doc_id", "text", "lang").limit(300)
+    rare = spark.createDataFrame([(-1, "ᚠᛇᚻ ᛒᛦᚦ ᚠᚱᚩᚠᚢᚱ", "made-up"), (-2, None, None), (-3, "ꙮ", None)], known.schema)
+    docs = known.union(rare).cache()
+    small, large = language.train(docs), language.train(docs, 1_000)
+    assert large.stored is not None and large.languages == small.languages and "made-up" in large.languages
+    assert np.allclose(large.center, small.center) and np.allclose(large.limit, small.limit)
+    one, other = ({r.doc_id: r for r in language.identify(docs, m).collect()} for m in (small, large))
+    assert one.keys() == other.keys() and other[-1].lang_pred == "made-up"
+    for doc_id, row in one.items():
+        assert (row.text, row.lang_pred, row.lang_accepted) == (other[doc_id].text, other[doc_id].lang_pred, other[doc_id].lang_accepted)
+        assert math.isclose(row.score, other[doc_id].score, rel_tol=1e-4)
+
+
 @pytest.mark.parametrize(
     ("job", "verdict", "label", "least"),
     [
