@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from tripstar.llm.negatives import MultiIndex, fit_codebook, halves, mine
+from tripstar.llm.negatives import MultiIndex, cells_of, fit_codebook, halves, mine
 from tripstar.llm.whitening import whiten
 
 SCHEMA = "vec_id long, embedding array<float>, label int, score string"
@@ -54,7 +54,8 @@ def test_negatives_equal_brute_force(spark, rows):
 
 def test_cells_come_by_falling_bounds_that_hold():
     vectors = np.random.default_rng(1).integers(-200, 200, size=(400, 6)).astype(float)
-    index = MultiIndex(vectors, tuple(fit_codebook(part, 5) for part in halves(vectors)))
+    books = tuple(fit_codebook(part, 5) for part in halves(vectors))
+    index = MultiIndex(vectors, cells_of(vectors, books), books)
     visits = list(index.cells(vectors[7]))
     bounds = [bound for bound, _ in visits]
     assert bounds == sorted(bounds, reverse=True)

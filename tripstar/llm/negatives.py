@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripstar.llm.package import ship
@@ -58,18 +58,22 @@ def fit_codebook(part: np.ndarray, size: int = CODEWORDS, rounds: int = 10) -> n
     return words
 
 
+def cells_of(vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The cell of each vector: the codeword of its first half, times the number of those of the second, and the second's."""
+    first, second = (nearest_codeword(part, book) for part, book in zip(halves(vectors), books))
+    return first * len(books[1]) + second
+
+
 class MultiIndex:
     """The vectors of one block by cell, with the radius of each codeword within the block."""
 
-    def __init__(self, vectors: np.ndarray, books: tuple[np.ndarray, np.ndarray]):
+    def __init__(self, vectors: np.ndarray, cells: np.ndarray, books: tuple[np.ndarray, np.ndarray]):
         self.books = books
-        own = [nearest_codeword(part, book) for part, book in zip(halves(vectors), books)]
         self.radii = []
-        for part, book, codes in zip(halves(vectors), books, own):
+        for part, book, codes in zip(halves(vectors), books, divmod(cells, len(books[1]))):
             radius = np.full(len(book), -np.inf)
             np.maximum.at(radius, codes, np.linalg.norm(part - book[codes], axis=1))
             self.radii.append(radius)
-        cells = own[0] * len(books[1]) + own[1]
         self.order = np.argsort(cells, kind="stable")
         self.vectors = vectors[self.order]
         self.starts = np.searchsorted(cells[self.order], np.arange(len(books[0]) * len(books[1]) + 1))
@@ -79,15 +83,13 @@ class MultiIndex:
         bounds, orders = [], []
         for part, book, radius in zip(halves(anchor[None]), self.books, self.radii):
             bound = book @ part[0] + np.linalg.norm(part) * np.maximum(radius, 0)
-            bound[radius < 0] = -np.inf
-            orders.append(np.argsort(-bound))
+            bound[radius < 0] = -np.inf  # no vector of this block has the codeword
+            orders.append(np.argsort(-bound)[: np.count_nonzero(radius >= 0)])
             bounds.append(bound[orders[-1]])
         (a, b), (order_a, order_b), width = bounds, orders, len(self.books[1])
         waiting = [(-(a[0] + b[0]), 0, 0)]
         while waiting:
             bound, i, j = heapq.heappop(waiting)
-            if bound == np.inf:
-                return
             cell = order_a[i] * width + order_b[j]
             if self.starts[cell] < self.starts[cell + 1]:
                 yield -bound, slice(self.starts[cell], self.starts[cell + 1])
@@ -107,30 +109,35 @@ def first_in_windows(
     """
     best = [(np.empty(0, dtype=np.int64), np.empty(0))] * len(windows)
     needed = windows[:, 0].copy()
-    rows, scores, waiting, enough = [], [], 0, 4 * k
+    cells, scores, waiting, enough = [], [], 0, 16 * k
 
     def settle() -> None:
-        found, score = np.concatenate(rows), np.concatenate(scores)
-        for w, (low, high) in enumerate(windows):
-            within = (score >= low) & (score <= high)
-            r, s = np.concatenate([best[w][0], found[within]]), np.concatenate([best[w][1], score[within]])
-            top = np.lexsort((ids[r], -s))[:k]
-            best[w] = r[top], s[top]
-            if len(top) == k:
-                needed[w] = s[top[-1]]
+        row = np.concatenate([np.arange(cell.start, cell.stop) for cell in cells])
+        score = np.concatenate(scores)
+        useful = np.flatnonzero(allowed[row] & (score >= needed.min()))
+        row, score = row[useful], score[useful]
+        for w, high in enumerate(windows[:, 1]):
+            within = (score >= needed[w]) & (score <= high)
+            r, s = np.concatenate([best[w][0], row[within]]), np.concatenate([best[w][1], score[within]])
+            if len(s) > k:
+                top = np.flatnonzero(s >= np.partition(s, -k)[-k])
+                r, s = r[top], s[top]
+            order = np.lexsort((ids[r], -s))[:k]
+            best[w] = r[order], s[order]
+            if len(order) == k:
+                needed[w] = s[order[-1]]
 
     for bound, cell in index.cells(anchor):
         # Scores are whole numbers, so half a step covers the rounding of the bound.
         if bound + 0.5 < needed.min():
             break
-        kept = np.flatnonzero(allowed[cell]) + cell.start
-        rows.append(kept)
-        scores.append(index.vectors[kept] @ anchor)
-        waiting += len(kept)
+        cells.append(cell)
+        scores.append(index.vectors[cell] @ anchor)
+        waiting += cell.stop - cell.start
         if waiting >= enough:
             settle()
-            rows, scores, waiting, enough = [], [], 0, 2 * enough
-    if rows:
+            cells, scores, waiting, enough = [], [], 0, 4 * enough
+    if cells:
         settle()
     return best
 
@@ -168,21 +175,32 @@ def mine(
         return spark.createDataFrame([], result)
     sample = rows.orderBy(F.xxhash64("embedding", "vec_id")).limit(SAMPLE_ROWS).select("embedding").toArrow()
     books = tuple(fit_codebook(part) for part in halves(whole(matrix(sample["embedding"], length))))
+
+    @F.arrow_udf("int")
+    def cell(embedding: pa.Array) -> pa.Array:
+        return pa.array(cells_of(whole(matrix(embedding, length)), books), pa.int32())
+
+    # Blocks hold neighbouring cells, and a large cell takes several: rows are dealt by where they
+    # would stand if all were ordered by cell.
+    rows = rows.withColumn("cell", cell("embedding"))
+    sizes = np.zeros(CODEWORDS**2, dtype=np.int64)
+    for own, size in rows.groupBy("cell").count().collect():
+        sizes[own] = size
+    before, size = (F.get(F.lit(x.tolist()), F.col("cell")) for x in (np.cumsum(sizes) - sizes, sizes))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = math.ceil(total / min(BLOCK_ROWS, max(BLOCK_ROWS // 10, total // partitions)))
+    block_rows = min(BLOCK_ROWS, max(BLOCK_ROWS // 10, total // partitions))
+    blocks = math.ceil(total / block_rows)
+    block = F.floor((before + F.pmod(F.xxhash64("vec_id", "embedding"), size)) / block_rows)
     anchor_blocks = max(1, math.ceil(asked.count() / BLOCK_ROWS))
 
-    def dealt(table: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        """Each row in one block of its own kind, and a copy of it for every block of the other kind."""
-        block = F.pmod(F.xxhash64(*table.columns), F.lit(own_blocks))
-        others = F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))
-        return table.withColumn(own, block).withColumn(other, F.explode(others))
+    def copies(of: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(of - 1).cast("long")))
 
     def search(same_label: bool, k: int):
         def run(block: pa.Table, anchors: pa.Table) -> pa.Table:
             found = {"anchor_id": [], "positive_score": [], "vec_id": [], "score": []}
             if block.num_rows and anchors.num_rows:
-                index = MultiIndex(whole(matrix(block["embedding"], length)), books)
+                index = MultiIndex(whole(matrix(block["embedding"], length)), block["cell"].to_numpy(), books)
                 ids, labels = (block[c].to_numpy()[index.order] for c in ("vec_id", "label"))
                 asked = whole(matrix(anchors["embedding"], length))
                 for anchor, own, label, scores in zip(asked, *(anchors[c].to_pylist() for c in ("anchor_id", "label", "scores"))):
@@ -201,9 +219,11 @@ def mine(
 
     def best_of_all(asked: DataFrame, same_label: bool, k: int) -> DataFrame:
         """The best of every block, and of those the best."""
-        own = dealt(rows, "block", blocks, "anchor_block", anchor_blocks).groupBy("block", "anchor_block")
-        other = dealt(asked, "anchor_block", anchor_blocks, "block", blocks).groupBy("block", "anchor_block")
-        found = own.cogroup(other).applyInArrow(search(same_label, k), "anchor_id long, positive_score long, vec_id long, score long")
+        anchor_block = F.pmod(F.xxhash64("anchor_id"), F.lit(anchor_blocks))
+        own = rows.withColumn("block", block).withColumn("anchor_block", copies(anchor_blocks))
+        other = asked.withColumn("block", copies(blocks)).withColumn("anchor_block", anchor_block)
+        keys = ["block", "anchor_block"]
+        found = own.groupBy(keys).cogroup(other.groupBy(keys)).applyInArrow(search(same_label, k), "anchor_id long, positive_score long, vec_id long, score long")
         first = Window.partitionBy("anchor_id", "positive_score").orderBy(F.desc("score"), "vec_id")
         return found.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= k)
 
