@@ -29,9 +29,9 @@ from tripstar.llm.package import ship
 
 SPACE = "▁"
 #: Words whose ids a Python worker remembers; it starts afresh beyond that.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
 #: Characters that are split into words at a time.
-SLICE_CHARACTERS = 1_000_000
+SLICE_CHARACTERS = 500_000
 #: Rounds after which the few words not yet done, such as very long rules of dashes, go one by one.
 ROUNDS = 300
 
@@ -280,7 +280,11 @@ def load_sentencepieces(spark: SparkSession, model_path: str, end: bool = False)
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
         codec = _codec(model.value)
-        return pa.array([None if ids is None else codec.decode(ids) for ids in rows.to_pylist()], pa.string())
+        values, ends = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_pylist()
+        valid = rows.is_valid().to_pylist()
+        # One text at a time becomes Python numbers, which take ten times the room.
+        texts = [codec.decode(values[a:b].tolist()) if ok else None for a, b, ok in zip(ends, ends[1:], valid)]
+        return pa.array(texts, pa.string())
 
     return Tokenizer(encode, decode)
 
