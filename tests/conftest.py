@@ -18,7 +18,6 @@ import pytest
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
-TABLES = ("trip_records", "trip_text_rows", "file_manifest")
 
 
 def data_dir(name: str) -> str:
@@ -45,10 +44,9 @@ def spark():
 
 def duck_rows(folder: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {name.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{folder}/{name}')")
     return [tuple(r) for r in con.execute(sql).fetchall()]
 
 

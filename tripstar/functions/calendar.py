@@ -30,10 +30,19 @@ def pickup_date(ts: Column | str = PICKUP) -> Column:
     return F.to_date(ts)
 
 
+def wall_micros(start: Column, end: Column) -> Column:
+    """Microseconds between two wall-clock timestamps.
+
+    Their difference is an interval, which no time zone touches; timestamp_diff goes through
+    the session's zone and loses or gains an hour where clocks change.
+    """
+    day, hour, minute, second = (F.extract(F.lit(part), end - start) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    minutes = (day.cast("long") * 24 + hour) * 60 + minute
+    return minutes * 60_000_000 + (second * 1_000_000).cast("long")
+
+
 def trip_minutes(pickup: Column | str = PICKUP, dropoff: Column | str = DROPOFF) -> Column:
     """Dropoff minus pickup in minutes, exact to the microsecond; NULL if either is NULL."""
     pickup = F.col(pickup) if isinstance(pickup, str) else pickup
     dropoff = F.col(dropoff) if isinstance(dropoff, str) else dropoff
-    # timestamp_diff on timestamp_ntz counts wall-clock time; a cast to a zoned
-    # timestamp would lose or gain an hour across a daylight-saving change.
-    return F.timestamp_diff("MICROSECOND", pickup, dropoff) / F.lit(60_000_000.0)
+    return wall_micros(pickup, dropoff) / F.lit(60_000_000.0)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripstar.functions.calendar import trip_minutes
+from tripstar.functions.calendar import trip_minutes, wall_micros
 from tripstar.functions.labels import label
 from tripstar.functions.values import normalize_flag
 from tripstar.model import DROPOFF, MONEY_COLUMNS, MONTH, PICKUP, PAYMENT_TYPE_LABELS, RATE_CODE_LABELS
@@ -448,7 +448,7 @@ def peak_active_trips(trips: DataFrame) -> DataFrame:
     added up per instant before a day's instants come together, so a day
     never holds more rows than it has distinct timestamps.
     """
-    length = F.timestamp_diff("MICROSECOND", F.col(PICKUP), F.col(DROPOFF))
+    length = wall_micros(F.col(PICKUP), F.col(DROPOFF))
     last_day = F.to_date(F.col(DROPOFF) - F.expr("INTERVAL '0.000001' SECOND"))
     by_day = trips.where((length > 0) & (length <= 24 * 3_600 * 1_000_000)).select(
         PICKUP, DROPOFF, F.explode(F.sequence(F.to_date(PICKUP), last_day)).alias("day")

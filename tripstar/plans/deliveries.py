@@ -1,16 +1,15 @@
 """Load monthly files as the provider delivers them.
 
 A delivery is one Parquet file.  Its month stands in its name, or else in its
-``source_month`` column.  A month may come in several files, months may come in
-any order, and a file may come again.  Each file's row count and checksum are
-kept with its month, which tells a file that comes again from a further part.
+``source_month`` column.  A month may come in several files, together or long
+after each other, months may come in any order, and a file may come again.  Each
+file's name, row count and checksum are kept with its load, which tells a file
+that comes again from a further part, even one with equal rows.
 """
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
-from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -18,18 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.model import MONTH, TRIP_SCHEMA
-from tripstar.plans.warehouse import MONTH_LENGTH, Warehouse
-from tripstar.sources.trips import conformed, month_rows, months_of, rejected
+from tripstar.plans.warehouse import CORRECTED, PART, Warehouse
+from tripstar.sources.columns import stack_tables
+from tripstar.sources.trips import conformed, month_in_name, month_rows, months_of, rejected, with_file_month
 
-LATE_PARTS = "late_parts"
+#: Where rows without a month are kept, by the name of their file.
+NO_MONTH = "no_month"
 #: Parts of Spark's messages about files that are damaged, not just out of reach.
 DAMAGED = ("is not a Parquet file", "UNABLE_TO_INFER_SCHEMA", "corrupted footer")
-_MONTH_IN_NAME = re.compile(r"\d{4}-(?:0[1-9]|1[0-2])")
 
 
 @dataclass
 class Delivered:
-    """What became of one file: loaded, repeated, late or unreadable."""
+    """What became of one file: loaded, repeated, changed or unreadable."""
 
     path: str
     month: str | None
@@ -50,16 +50,19 @@ def _checksum(rows: DataFrame) -> tuple[int, str]:
     return found[0], str(found[1])
 
 
-def _holds(wh: Warehouse, rows: DataFrame, month: str) -> bool:
-    """Whether every row of a file is among the month's loaded trips, as often as in the file."""
+def _holds(wh: Warehouse, rows: DataFrame, loads: list[str]) -> bool:
+    """Whether every row of a file is among the trips of these loads, as often as in the file."""
     columns = [c for c in TRIP_SCHEMA.fieldNames() if c != MONTH]
-    new = conformed(rows).select(columns).exceptAll(wh.fact([month]).select(columns))
+    new = conformed(rows).select(columns).exceptAll(wh.fact(loads).select(columns))
     return rejected(rows).isEmpty() and new.isEmpty()
 
 
+def _file_name(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
 def _read(wh: Warehouse, path: str) -> list[tuple[str, DataFrame]]:
     """The months of a file with their rows; none if it cannot be read or is empty."""
-    named = _MONTH_IN_NAME.search(path.rsplit("/", 1)[-1])
     try:
         rows = wh.spark.read.parquet(path)
         if rows.isEmpty():
@@ -68,22 +71,28 @@ def _read(wh: Warehouse, path: str) -> list[tuple[str, DataFrame]]:
         if any(sign in str(error) for sign in DAMAGED):
             return []
         raise
+    rows = with_file_month(rows, path)
+    named = month_in_name(path)
     if named:
-        return [(named[0], rows.withColumn(MONTH, F.lit(named[0])))]
-    if MONTH not in rows.columns:
-        raise ValueError(f"{path} names no month and has no {MONTH} column")
+        return [(named, rows)]
+    homeless = rows.where(F.col(MONTH).isNull())
+    if not homeless.isEmpty():
+        wh.write_quarantine(homeless.withColumn("reason", F.lit(NO_MONTH)), f"{NO_MONTH}-{_file_name(path)}")
     return [(month, month_rows(rows, month)) for month in months_of(rows)]
 
 
 def load_deliveries(wh: Warehouse, paths: list[str]) -> list[Delivered]:
-    """Load files in the order of their arrival, the parts of each month together.
+    """Load files in the order of their arrival, those of each month together.
 
     A month is loaded when its first file arrives, with every other part in
-    ``paths``.  A file that comes again adds nothing.  A further part of a month
-    that is already loaded is kept below ``late_parts`` and reported as late,
-    since the month's trips have their IDs.  If the month was not loaded from
-    files, a file comes again if the month has all its rows.  A file that cannot
-    be read, or holds no rows, is reported and leaves its month open.
+    ``paths``.  Parts that come later are added to the month, with IDs after all
+    others; the dimensions take in their members first.  A file that comes again,
+    with its name and its rows, adds nothing.  A file with the name of an earlier
+    one but other rows is reported as changed and not loaded, since it may correct the
+    month: :func:`replace_month` loads it in place of the old rows.  Loads made
+    without files have no names; a file repeats them if they have all its rows.  A file
+    that cannot be read, or holds no rows, is reported and leaves its month open, and
+    rows without a month go to the quarantine.
     """
     found: list[Delivered] = []
     months: dict[str, list[tuple[str, DataFrame]]] = {}
@@ -94,47 +103,58 @@ def load_deliveries(wh: Warehouse, paths: list[str]) -> list[Delivered]:
         for month, rows in parts:
             months.setdefault(month, []).append((path, rows))
     for month, parts in months.items():
-        finished = month in wh.finished_months()
-        known = wh.delivered_parts(month) if finished else set()
-        unlisted = finished and not known
+        loads = wh.loads_of(month)
+        listed = {load: wh.delivered_parts(load) for load in loads}
+        known = set().union(*listed.values())
+        names = {name for name, _, _ in known}
+        unlisted = [load for load, files in listed.items() if not files]
         new = []
         for path, rows in parts:
             checksum = _checksum(rows)
-            if checksum in known or (unlisted and _holds(wh, rows, month)):
+            part = (_file_name(path), *checksum)
+            if part in known or (None, *checksum) in known or (unlisted and _holds(wh, rows, unlisted)):
                 found.append(Delivered(path, month, "repeated"))
-                continue
-            known.add(checksum)
-            new.append((path, rows, checksum))
-        if finished:
-            for path, rows, (_, total) in new:
-                rows.write.mode("overwrite").parquet(f"{wh.path(LATE_PARTS)}/{month}/{total}")
-                found.append(Delivered(path, month, "late"))
+            elif part[0] in names:
+                found.append(Delivered(path, month, "changed"))
+            else:
+                known.add(part)
+                new.append((path, rows, part))
+        if not new:
             continue
-        wh.write_delivered_parts(month, [checksum for _, _, checksum in new])
-        bad = [rejected(rows) for _, rows, _ in new]
-        wh.write_quarantine(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), bad), month)
-        good = [conformed(rows) for _, rows, _ in new]
-        wh.load_month(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), good), month)
+        load = f"{month}-{PART}-{len(loads)}" if loads else month
+        wh.write_delivered_parts(load, [part for _, _, part in new])
+        wh.write_quarantine(stack_tables([rejected(rows) for _, rows, _ in new]), load)
+        wh.load_month(stack_tables([conformed(rows) for _, rows, _ in new]), load)
         found += [Delivered(path, month, "loaded") for path, _, _ in new]
     return found
 
 
+def load_range(wh: Warehouse, paths: list[str], first: str, last: str) -> list[Delivered]:
+    """Load the files whose names hold a month from ``first`` to ``last``, one month after the other."""
+    months: dict[str, list[str]] = {}
+    for path in paths:
+        month = month_in_name(path)
+        if month and first <= month <= last:
+            months.setdefault(month, []).append(path)
+    return [delivered for month in sorted(months) for delivered in load_deliveries(wh, months[month])]
+
+
 def replace_month(wh: Warehouse, rows: DataFrame, month: str) -> str:
     """Let the rows of a corrected file take the place of a month that is already loaded.
 
     The file is a load of its own, with IDs after all others.  Once that load is
-    recorded, the fact shows it in place of the month's earlier one; until then,
-    and if it stops part-way, the earlier one stays.  Dimensions keep all members.
+    recorded, the fact shows it in place of the month's earlier ones; until then,
+    and if it stops part-way, the earlier ones stay.  Dimensions keep all members.
     Returns ``repeated`` if the month already holds this file, else ``replaced``.
     """
-    loads = [load for load in wh.finished_months() if load[:MONTH_LENGTH] == month]
+    loads = wh.loads_of(month)
     if not loads:
         raise ValueError(f"{month} is not loaded")
     rows = rows.withColumn(MONTH, F.lit(month))
-    checksum = _checksum(rows)
-    if wh.delivered_parts(loads[-1]) == {checksum}:
+    part = (None, *_checksum(rows))
+    if wh.delivered_parts(loads[-1]) == {part}:
         return "repeated"
-    load = f"{month}-corrected-{len(loads)}"
-    wh.write_delivered_parts(load, [checksum])
+    load = f"{month}-{CORRECTED}-{len(loads)}"
+    wh.write_delivered_parts(load, [part])
     load_conformed(wh, rows, load)
     return "replaced"

@@ -10,7 +10,7 @@ Layout below ``root``::
     fact_table/source_month=YYYY-MM/     trips of that monthly file
     load_log/source_month=YYYY-MM/       one row per finished load
     quarantine/source_month=YYYY-MM/     rows that could not convert, with the reason
-    delivery_log/source_month=YYYY-MM/   row count and checksum of each file of a month
+    delivery_log/source_month=YYYY-MM/   name, row count and checksum of each file of a load
 
 A load writes the four value dimensions (each a new version next to the old
 one, so the stored dimension stays readable until the merged one exists),
@@ -23,6 +23,15 @@ never appends to it.  Each fact row also stores the ``datetime_id`` of its
 pair, resolved when its month is loaded (members never change their IDs),
 so the star view needs no datetime join.  One writer at a time is assumed.
 
+A month can have several loads, each with IDs and a partition of its own.  A
+load named ``YYYY-MM-part-K`` adds rows to the month, and one named
+``YYYY-MM-corrected-K`` takes the place of all earlier ones.
+
+Monthly files may bring columns beyond the model's, and store them differently
+from month to month.  Each load's row in the log keeps the schema of its fact
+partition, so the fact is read without opening files to learn their columns,
+and each column gets a type that fits all months.
+
 :meth:`Warehouse.rebuild` builds the same tables from many months in one
 pass (one numbering per table instead of one per month); monthly loads can
 continue from its result.
@@ -30,6 +39,7 @@ continue from its result.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -62,14 +72,17 @@ from tripstar.operators.fact import new_fact_rows, new_fact_rows_counted
 from tripstar.operators.numbering import number_rows, staging_scope
 from tripstar.operators.star import labelled_star_view, resolve_datetime, star_view
 from tripstar.sources import fs
+from tripstar.sources.columns import common_schema, spelt_like, stack_tables
 from tripstar.sources.trips import months_of
 
 VERSION = "loaded"
 QUARANTINE = "quarantine"
 DELIVERY_LOG = "delivery_log"
 MAX_ROWS_PER_FILE = 500_000
-#: A load is named by its month, YYYY-MM; the load of a corrected month has more behind it.
+#: A load is named by its month, YYYY-MM; later loads of the month have more behind it.
 MONTH_LENGTH = 7
+PART, CORRECTED = "part", "corrected"
+DELIVERY_SCHEMA = "name string, trips long, checksum string"
 
 LOG_SCHEMA = T.StructType(
     [
@@ -83,6 +96,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("payment_members", T.LongType()),
         T.StructField("passenger_members", T.LongType()),
         T.StructField("distance_members", T.LongType()),
+        T.StructField("fact_schema", T.StringType()),
         T.StructField(MONTH, T.StringType()),
     ]
 )
@@ -164,15 +178,15 @@ class Warehouse:
             writer = writer.option("maxRecordsPerFile", max_rows)
         writer.parquet(self._partition_path(table, column, value))
 
-    def _read_partitions(self, table: str, column: str, values: list[str]) -> DataFrame | None:
-        """The given partitions of ``table``, with the partition column as text."""
+    def _read_partitions(
+        self, table: str, column: str, values: list[str], schema: T.StructType | None = None
+    ) -> DataFrame | None:
+        """The given partitions of ``table``, all of one schema, with the partition column as text."""
         paths = [self._partition_path(table, column, v) for v in values]
         if not paths:
             return None
-        # Monthly files may have columns that others lack; the other tables always have the same.
-        merge = table == FACT_TABLE
-        data_schema = self.spark.read.option("mergeSchema", merge).parquet(*(paths if merge else paths[-1:])).schema
-        schema = T.StructType(data_schema.fields + [T.StructField(column, T.StringType())])
+        fields = (schema or self.spark.read.parquet(paths[-1]).schema).fields
+        schema = T.StructType(fields + [T.StructField(column, T.StringType())])
         return self.spark.read.option("basePath", self.path(table)).schema(schema).parquet(*paths)
 
     # ------------------------------------------------------------ load log
@@ -195,17 +209,21 @@ class Warehouse:
         """Keep the rows of ``month`` that could not convert, each with its reason."""
         self._write_partition(rows, QUARANTINE, MONTH, month)
 
-    def write_delivered_parts(self, month: str, parts: list[tuple[int, str]]) -> None:
-        """Note row count and checksum of the files that ``month`` is loaded from."""
-        rows = self.spark.createDataFrame(parts, "trips long, checksum string")
-        self._write_partition(rows.coalesce(1), DELIVERY_LOG, MONTH, month)
+    def write_delivered_parts(self, load: str, parts: list[tuple[str | None, int, str]]) -> None:
+        """Note name, row count and checksum of the files that ``load`` is made from."""
+        rows = self.spark.createDataFrame(parts, DELIVERY_SCHEMA)
+        self._write_partition(rows.coalesce(1), DELIVERY_LOG, MONTH, load)
 
-    def delivered_parts(self, month: str) -> set[tuple[int, str]]:
-        """Row counts and checksums of the files of a month; none if it was not loaded from files."""
-        path = self._partition_path(DELIVERY_LOG, MONTH, month)
+    def delivered_parts(self, load: str) -> set[tuple[str | None, int, str]]:
+        """Names, row counts and checksums of the files of a load; none if it was not made from files."""
+        path = self._partition_path(DELIVERY_LOG, MONTH, load)
         if not fs.exists(self.spark, path):
             return set()
-        return {tuple(row) for row in self.spark.read.parquet(path).collect()}
+        return {tuple(row) for row in self.spark.read.schema(DELIVERY_SCHEMA).parquet(path).collect()}
+
+    def loads_of(self, month: str) -> list[str]:
+        """The finished loads of a month, in order."""
+        return [load for load in self.finished_months() if load[:MONTH_LENGTH] == month]
 
     # ------------------------------------------------------------- readers
     def dimension(self, spec: ValueDimension, as_of: str | None = None) -> DataFrame | None:
@@ -240,18 +258,27 @@ class Warehouse:
         df = self._read_partitions(DATETIME_TABLE, MONTH, months)
         return None if df is None else df.select(*DATETIME_COLUMNS, MONTH)
 
-    def fact(self, months: list[str] | None = None, with_datetime_id: bool = False) -> DataFrame | None:
-        """Fact rows of the given monthly loads (default: the last load of every month).
+    def fact(self, loads: list[str] | None = None, with_datetime_id: bool = False) -> DataFrame | None:
+        """Fact rows of the given loads (default: all that no corrected month has replaced).
 
         Every source column and ``tripID``; ``with_datetime_id`` adds the
         datetime member each row was resolved to when its month was loaded.
+        Loads with equal columns are read together, and there are few different sets of columns.
         """
-        if months is None:
-            months = list({load[:MONTH_LENGTH]: load for load in self.finished_months()}.values())
-        df = self._read_partitions(FACT_TABLE, MONTH, months)
-        if df is None:
+        stored = {row[MONTH]: row["fact_schema"] for row in self.log_rows()}
+        loads = current_loads(list(stored)) if loads is None else loads
+        alike: dict[str | None, list[str]] = {}
+        for load in loads:
+            alike.setdefault(stored.get(load), []).append(load)
+        if not alike:
             return None
-        if any(len(load) > MONTH_LENGTH for load in months):
+        df = stack_tables(
+            [
+                self._read_partitions(FACT_TABLE, MONTH, names, schema and T.StructType.fromJson(json.loads(schema)))
+                for schema, names in alike.items()
+            ]
+        )
+        if any(len(load) > MONTH_LENGTH for load in loads):
             df = df.withColumn(MONTH, F.substring(MONTH, 1, MONTH_LENGTH))
         data = [c for c in df.columns if c not in (MONTH, TRIP_ID, DATETIME_ID)]
         return df.select(*data, MONTH, TRIP_ID, *([DATETIME_ID] if with_datetime_id else []))
@@ -304,10 +331,14 @@ class Warehouse:
         # Members of this load and of earlier loads whose pickups share a
         # month with this load's: the only ones its trips can match.
         candidates = self.datetime_dim(done + [month]).where(months_filter)
-        resolved = resolve_datetime(rows.drop(MONTH).withColumn(MONTH, F.lit(month)), candidates)
+        # A column that earlier months have under another spelling is the same column.
+        known = common_schema(T.StructType.fromJson(json.loads(r["fact_schema"])) for r in log if r["fact_schema"])
+        tagged = spelt_like(rows.drop(MONTH), known.names).withColumn(MONTH, F.lit(month))
+        resolved = resolve_datetime(tagged, candidates)
         trip_after = max([r["last_trip_id"] or 0 for r in log], default=0)
         fact_rows, trips = new_fact_rows_counted(resolved, trip_after, exclude=[DATETIME_ID])
-        self._write_partition(fact_rows.drop(MONTH), FACT_TABLE, MONTH, month, self.max_rows_per_file)
+        fact_rows = fact_rows.drop(MONTH)
+        self._write_partition(fact_rows, FACT_TABLE, MONTH, month, self.max_rows_per_file)
 
         result = LoadResult(
             month,
@@ -326,6 +357,7 @@ class Warehouse:
             "new_datetime_members": new_pairs,
             "last_datetime_id": dt_after + new_pairs,
             **{_MEMBER_COLUMNS[name]: n for name, n in members.items()},
+            "fact_schema": nullable(fact_rows.schema).json(),
         }
         row = self.spark.createDataFrame([tuple(entry[f.name] for f in LOG_SCHEMA.fields[:-1])], T.StructType(LOG_SCHEMA.fields[:-1]))
         self._write_partition(row.coalesce(1), LOAD_LOG, MONTH, month)
@@ -391,15 +423,16 @@ class Warehouse:
             .parquet(self.path(DATETIME_TABLE))
         )
         members = self._read_partitions(DATETIME_TABLE, MONTH, months)
+        fact = new_fact_rows(resolve_datetime(trips, members), 0, leading=[MONTH], exclude=[DATETIME_ID])
+        schema = nullable(fact.drop(MONTH).schema)
         (
-            new_fact_rows(resolve_datetime(trips, members), 0, leading=[MONTH], exclude=[DATETIME_ID])
-            .write.mode("overwrite")
+            fact.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("maxRecordsPerFile", self.max_rows_per_file)
             .partitionBy(MONTH)
             .parquet(self.path(FACT_TABLE))
         )
-        fact = self._read_partitions(FACT_TABLE, MONTH, months)
+        fact = self._read_partitions(FACT_TABLE, MONTH, months, schema)
         fact_stats = fact.groupBy(MONTH).agg(
             F.count(F.lit(1)).alias("trips"),
             F.min(TRIP_ID).alias("first_trip_id"),
@@ -413,6 +446,7 @@ class Warehouse:
             .withColumn("new_datetime_members", F.coalesce("new_datetime_members", F.lit(0)).cast("bigint"))
             .withColumn("last_datetime_id", F.sum("new_datetime_members").over(ordered).cast("bigint"))
             .withColumn("trips", F.coalesce("trips", F.lit(0)).cast("bigint"))
+            .withColumn("fact_schema", F.lit(schema.json()))
         )
         (
             log.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields])
@@ -439,6 +473,22 @@ class Warehouse:
         return out
 
 
+def current_loads(loads: list[str]) -> list[str]:
+    """The loads that make up the fact: for each month the last whole one, and the parts after it."""
+    months: dict[str, list[str]] = {}
+    for load in loads:
+        parts = months.setdefault(load[:MONTH_LENGTH], [])
+        if not load[MONTH_LENGTH:].startswith(f"-{PART}"):
+            parts.clear()
+        parts.append(load)
+    return [load for parts in months.values() for load in parts]
+
+
+def nullable(schema: T.StructType) -> T.StructType:
+    """The schema as a reader sees it: any column of a stored table may hold NULL."""
+    return T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields])
+
+
 def _state(spark: SparkSession, name: str, df: DataFrame | None, id_col: str) -> DataFrame:
     if df is None:
         return spark.createDataFrame([(name, 0, 0)], "table_name string, n_rows bigint, max_id bigint")

@@ -19,6 +19,8 @@ from tripstar.plans.warehouse import Warehouse
 
 #: What Spark knows of a file; the content is never read here.
 FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+#: Files may arrive in folders of their own.
+FILES = {"pathGlobFilter": "*.parquet", "recursiveFileLookup": "true"}
 
 
 def load_batch(wh: Warehouse):
@@ -40,7 +42,7 @@ def start_month_file_loader(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the loader over ``source_dir``; with ``available_now`` it stops when the folder is drained."""
-    files = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", "*.parquet").load(source_dir)
+    files = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).options(**FILES).load(source_dir)
     writer = (
         files.select("path", "modificationTime")
         .writeStream.foreachBatch(load_batch(Warehouse(spark, warehouse_root)))
