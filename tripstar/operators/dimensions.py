@@ -13,7 +13,7 @@ maximum by ascending pickup, then dropoff with NULL last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,7 @@ from tripstar.functions.calendar import calendar_parts
 from tripstar.functions.labels import label
 from tripstar.functions.values import normalized_double
 from tripstar.model import DATETIME_COLUMNS, DATETIME_ID, DROPOFF, PICKUP, ValueDimension
-from tripstar.operators.numbering import number_rows, number_rows_counted, number_within_groups
+from tripstar.operators.numbering import hold, number_rows, number_rows_counted, number_within_groups
 
 
 def key_value(df: DataFrame, key: str):
@@ -119,12 +119,25 @@ def new_datetime_members_counted(
 
 
 _GROUP, _LONG, _DOUBLE = "__dim", "__long", "__double"
+#: Members of one dimension that one task sorts.
+MAX_SORTED_MEMBERS = 2_000_000
 
 
 def _is_double(df: DataFrame, key: str) -> bool:
     return isinstance(df.schema[key].dataType, (T.DoubleType, T.FloatType))
 
 
+def _members(df: DataFrame, specs: list[ValueDimension]) -> DataFrame:
+    """The non-NULL keys of several dimensions, each tagged with its dimension, from one scan."""
+    rows = []
+    for spec in specs:
+        is_double = _is_double(df, spec.key)
+        value = key_value(df, spec.key)
+        long, double = (F.lit(None), value) if is_double else (value, F.lit(None))
+        rows.append(F.struct(F.lit(spec.name).alias(_GROUP), long.cast("bigint").alias(_LONG), double.cast("double").alias(_DOUBLE)))
+    return df.select(F.inline(F.array(*rows))).where(F.coalesce(F.col(_LONG), F.col(_DOUBLE)).isNotNull())
+
+
 def build_value_dimensions(
     df: DataFrame,
     specs: list[ValueDimension],
@@ -136,29 +149,18 @@ def build_value_dimensions(
     count.  The members of all dimensions are tagged with the dimension's
     name and numbered together with IDs restarting per dimension.
     """
-    parts = []
+    members = _members(df, specs)
     for spec in specs:
-        members = value_members(df, spec.key)
         if stored and stored.get(spec.name) is not None:
-            members = members.unionByName(value_members(stored[spec.name], spec.key))
-        is_double = _is_double(df, spec.key)
-        parts.append(
-            members.select(
-                F.lit(spec.name).alias(_GROUP),
-                (F.lit(None) if is_double else F.col(spec.key)).cast("bigint").alias(_LONG),
-                (F.col(spec.key) if is_double else F.lit(None)).cast("double").alias(_DOUBLE),
-            )
-        )
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    # Members are few (distinct key values), and numbering reads its input
-    # twice (range sampling, then the sorted write), so they are cached once.
-    members = union.distinct().cache()
-    numbered, counts = number_within_groups(
-        members, _GROUP, [F.col(_LONG).asc_nulls_last(), F.col(_DOUBLE).asc_nulls_last()], "__id"
-    )
-    members.unpersist()
+            members = members.unionByName(_members(stored[spec.name], [spec]))
+    # Members are the distinct values of keys, far fewer than trips; they are numbered per dimension.
+    members = hold(members.distinct())
+    counts = {row[_GROUP]: row["count"] for row in members.groupBy(_GROUP).count().collect()}
+    order = [F.col(_LONG).asc_nulls_last(), F.col(_DOUBLE).asc_nulls_last()]
+    if max(counts.values(), default=0) <= MAX_SORTED_MEMBERS:
+        numbered = members.withColumn("__id", F.row_number().over(Window.partitionBy(_GROUP).orderBy(*order)).cast("bigint"))
+    else:
+        numbered, _ = number_within_groups(members, _GROUP, order, "__id")
     dims = {}
     for spec in specs:
         dtype = df.schema[spec.key].dataType

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tripstar.functions.values import normalized_double
 from tripstar.model import DROPOFF, PICKUP, TRIP_ID
-from tripstar.operators.numbering import number_rows_counted
+from tripstar.operators.numbering import number_in_buckets
 
 
 def fact_order(df: DataFrame, leading: list[str] | None = None, exclude: list[str] | None = None) -> list[Column]:
@@ -40,7 +40,16 @@ def new_fact_rows(
 
 
 def new_fact_rows_counted(
-    rows: DataFrame, after: int = 0, leading: list[str] | None = None, exclude: list[str] | None = None
+    rows: DataFrame,
+    after: int = 0,
+    leading: list[str] | None = None,
+    exclude: list[str] | None = None,
+    counted: DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
-    """:func:`new_fact_rows` and the number of rows."""
-    return number_rows_counted(rows, fact_order(rows, leading, exclude), TRIP_ID, after)
+    """:func:`new_fact_rows` and the number of rows.
+
+    ``counted`` may give the same trips from a cheaper plan, to count them by hour of pickup.
+    """
+    hour = F.unix_date(F.to_date(PICKUP)) * 24 + F.hour(PICKUP)
+    buckets = {**{name: F.col(name) for name in leading or []}, "hour": hour}
+    return number_in_buckets(rows, fact_order(rows, leading, exclude), TRIP_ID, after, buckets, rows if counted is None else counted)

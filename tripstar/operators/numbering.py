@@ -16,13 +16,19 @@ A global ``row_number()`` over an unpartitioned window runs in one task, and
    broadcast);
 4. adds partition offset, in-partition position and the starting offset.
 
+:func:`number_in_buckets` needs no copy of the rows.  It counts the rows of each
+bucket of the order (such as the hour of a timestamp that comes first) on the
+bucket's columns alone.  The counts fix which buckets share a range and where its
+IDs start, before any row is sorted, so the numbered rows can be written to
+their table at once.
+
 Every step is a built-in DataFrame operation; no data row passes through
-Python or the driver, only one count per partition.
+Python or the driver, only one count per partition or bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,6 +37,10 @@ from contextlib import contextmanager
 
 from tripstar.session import work_dir
 
+#: Rows of a bucket that one task sorts, and rows of the ranges that buckets are put together to.
+MAX_BUCKET_ROWS = 5_000_000
+LEAST_RANGE_ROWS, MAX_RANGE_ROWS = 50_000, 500_000
+
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 _TIE = "__tie"
 _POS = "__pos"
@@ -38,12 +48,12 @@ _PART = "__part"
 _COUNT = "__n"
 _OFFSET = "__offset"
 
-# Staged folders written inside an open staging_scope, innermost scope
-# last, kept per thread (micro-batch functions run on their own threads).
+# Staged folders written and rows held inside an open staging_scope,
+# innermost scope last, kept per thread (micro-batch functions run on their own threads).
 _LOCAL = threading.local()
 
 
-def _scopes() -> list[list[str]]:
+def _scopes() -> list[tuple[list[str], list[DataFrame]]]:
     if not hasattr(_LOCAL, "scopes"):
         _LOCAL.scopes = []
     return _LOCAL.scopes
@@ -51,18 +61,21 @@ def _scopes() -> list[list[str]]:
 
 @contextmanager
 def staging_scope(spark):
-    """Delete the staged copies that numberings write inside the block, when it ends.
+    """Delete the staged copies that numberings write inside the block, and let go of held rows, when it ends.
 
     Use it around work that consumes the numbered rows completely (writes
     them to a table); DataFrames returned from inside the block must not be
     read after it.
     """
     paths: list[str] = []
-    _scopes().append(paths)
+    held: list[DataFrame] = []
+    _scopes().append((paths, held))
     try:
         yield paths
     finally:
-        _scopes().remove(paths)
+        _scopes().pop()
+        for df in held:
+            df.unpersist()
         jvm = spark.sparkContext._jvm
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in paths:
@@ -70,6 +83,13 @@ def staging_scope(spark):
             p.getFileSystem(conf).delete(p, True)
 
 
+def hold(df: DataFrame) -> DataFrame:
+    """``df``, kept by Spark until the innermost open :func:`staging_scope` ends, or for as long as Spark likes."""
+    if _scopes():
+        _scopes()[-1][1].append(df)
+    return df.persist()
+
+
 def number_rows(
     df: DataFrame,
     order_by: list[Column],
@@ -121,7 +141,7 @@ def _number(df, order_by, id_col, after, partitions, group_col):
     lead = [F.col(group_col).asc_nulls_last()] if group_col else []
     staged_path = work_dir(spark, "numbering")
     if _scopes():
-        _scopes()[-1].append(staged_path)
+        _scopes()[-1][0].append(staged_path)
     keys = [*lead, *order_by, F.col(_TIE).asc()]
     tagged = df.withColumn(_TIE, F.monotonically_increasing_id())
     # Without an explicit count, AQE may merge adjacent range partitions to
@@ -162,6 +182,38 @@ def _number(df, order_by, id_col, after, partitions, group_col):
     return numbered.select(*cols, new_id.alias(id_col)), totals
 
 
+def number_in_buckets(
+    df: DataFrame, order_by: list[Column], id_col: str, after: int, buckets: dict[str, Column], counted: DataFrame
+) -> tuple[DataFrame, int]:
+    """:func:`number_rows_counted` for an order whose first keys fall into few buckets.
+
+    ``buckets`` are columns that rise with the order, NULL last, and have few different values.
+    ``counted`` has the same rows as ``df`` as far as these columns go, and is read for the counts; the
+    rows of ``df`` are computed once, when the result is used.  If one bucket holds more than
+    ``MAX_BUCKET_ROWS``, the rows are numbered by :func:`number_rows_counted`, which can split it.
+    """
+    spark = df.sparkSession
+    found = counted.groupBy(*(c.alias(name) for name, c in buckets.items())).agg(F.count(F.lit(1)).alias(_COUNT)).collect()
+    found.sort(key=lambda row: [(row[name] is None, row[name]) for name in buckets])
+    total = sum(row[_COUNT] for row in found)
+    if not total or max(row[_COUNT] for row in found) > MAX_BUCKET_ROWS:
+        return number_rows_counted(df, order_by, id_col, after)
+    size = min(MAX_RANGE_ROWS, max(LEAST_RANGE_ROWS, total // int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    ranges, before, start, part = [], 0, 0, 0
+    for row in found:
+        if before - start >= size:
+            start, part = before, part + 1
+        ranges.append((*(row[name] for name in buckets), part, start))
+        before += row[_COUNT]
+    keys = T.StructType([T.StructField(f"__key_{name}", counted.select(c.alias(name)).schema[0].dataType) for name, c in buckets.items()])
+    # One row per bucket, whatever the number of rows.
+    offsets = F.broadcast(spark.createDataFrame(ranges, keys.add(_PART, T.LongType()).add(_OFFSET, T.LongType())))
+    same = [c.eqNullSafe(F.col(f"__key_{name}")) for name, c in buckets.items()]
+    position = F.row_number().over(Window.partitionBy(_PART).orderBy(*order_by))
+    new_id = F.lit(int(after)).cast("bigint") + F.col(_OFFSET) + position
+    return df.join(offsets, same).select(*df.columns, new_id.alias(id_col)), total
+
+
 def last_id(df: DataFrame | None, id_col: str) -> int:
     """Largest stored ID, 0 for a missing (``None``) or empty table."""
     if df is None:

@@ -68,7 +68,7 @@ from tripstar.operators.dimensions import (
     pickup_months_filter,
     with_calendar,
 )
-from tripstar.operators.fact import new_fact_rows, new_fact_rows_counted
+from tripstar.operators.fact import new_fact_rows_counted
 from tripstar.operators.numbering import number_rows, staging_scope
 from tripstar.operators.star import labelled_star_view, resolve_datetime, star_view
 from tripstar.sources import fs
@@ -336,7 +336,7 @@ class Warehouse:
         tagged = spelt_like(rows.drop(MONTH), known.names).withColumn(MONTH, F.lit(month))
         resolved = resolve_datetime(tagged, candidates)
         trip_after = max([r["last_trip_id"] or 0 for r in log], default=0)
-        fact_rows, trips = new_fact_rows_counted(resolved, trip_after, exclude=[DATETIME_ID])
+        fact_rows, trips = new_fact_rows_counted(resolved, trip_after, exclude=[DATETIME_ID], counted=rows)
         fact_rows = fact_rows.drop(MONTH)
         self._write_partition(fact_rows, FACT_TABLE, MONTH, month, self.max_rows_per_file)
 
@@ -423,7 +423,7 @@ class Warehouse:
             .parquet(self.path(DATETIME_TABLE))
         )
         members = self._read_partitions(DATETIME_TABLE, MONTH, months)
-        fact = new_fact_rows(resolve_datetime(trips, members), 0, leading=[MONTH], exclude=[DATETIME_ID])
+        fact, _ = new_fact_rows_counted(resolve_datetime(trips, members), 0, [MONTH], [DATETIME_ID], counted=trips)
         schema = nullable(fact.drop(MONTH).schema)
         (
             fact.write.mode("overwrite")
