@@ -11,7 +11,6 @@ from __future__ import annotations
 import base64
 import os
 import re
-from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
@@ -38,6 +37,9 @@ _BLANKS = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: pattern never joins characters of two of these, so each can be encoded by itself.
 CHUNK_PATTERN = rf" ?[^{_BLANKS}]+|[{_BLANKS}]+(?![^{_BLANKS}])|[{_BLANKS}]+"
 
+#: A byte that no UTF-8 text holds.
+GAP = b"\xff"
+
 #: Chunks whose ids a Python worker remembers; it starts afresh beyond that.
 REMEMBERED_CHUNKS = 600_000
 
@@ -84,6 +86,10 @@ class Codec:
         pieces = self.processor.id_to_piece(list(range(1, self.processor.vocab_size())))
         self.tokens = [bytes(to_byte[c] for c in piece) for piece in pieces]
         self.whole = {token: k for k, token in enumerate(self.tokens)}
+        if GAP not in self.whole or any(GAP in token for token in self.tokens if token != GAP):
+            raise ValueError("byte 255, which no text holds, must be a token and part of no other")
+        self.coded = np.arange(len(self.tokens), dtype=np.int32).tobytes()
+        self.code_points = np.array([ord(c) for c in self.characters], dtype=np.uint32)
         self.chunks = re.compile(CHUNK_PATTERN).findall
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.known: dict[str, bytes] = {}
@@ -91,26 +97,29 @@ class Codec:
     def learn(self, chunks: list[str]) -> None:
         """Find the ids of new chunks.  A piece that is a token as a whole needs no merges."""
         pieces = [self.split(chunk) for chunk in chunks]
-        parts = list({piece for found in pieces for piece in found})
-        ids: dict[str, list[int]] = {}
+        ids: dict[str, bytes] = {}
         merged = []
-        for piece in parts:
-            data = piece.encode()
-            if data in self.whole:
-                ids[piece] = [self.whole[data]]
+        for piece in set(chain.from_iterable(pieces)):
+            token = self.whole.get(piece.encode())
+            if token is None:
+                merged.append(piece)
             else:
-                merged.append((piece, "".join(map(self.characters.__getitem__, data))))
+                ids[piece] = self.coded[4 * token : 4 * token + 4]
         if merged:
-            for (piece, _), found in zip(merged, self.processor.encode([m for _, m in merged], num_threads=1)):
-                ids[piece] = [i - 1 for i in found]
-        for chunk, found in zip(chunks, pieces):
-            self.known[chunk] = array("i", chain.from_iterable(map(ids.__getitem__, found))).tobytes()
+            # One call encodes all pieces, with a byte between them that joins no other.
+            data = np.frombuffer(GAP.join(piece.encode() for piece in merged), dtype=np.uint8)
+            text = self.code_points[data].tobytes().decode("utf-32-le")
+            found = np.array(self.processor.encode(text), dtype=np.int32) - 1
+            ends = (np.flatnonzero(found == self.whole[GAP]) * 4).tolist()
+            flat = found.tobytes()
+            ids.update((piece, flat[a:b]) for piece, a, b in zip(merged, [0, *(e + 4 for e in ends)], [*ends, len(flat)]))
+        self.known.update((chunk, b"".join(map(ids.__getitem__, found))) for chunk, found in zip(chunks, pieces))
 
     def encode(self, text: str) -> np.ndarray:
         chunks = self.chunks(text)
         if len(self.known) > REMEMBERED_CHUNKS:
             self.known.clear()
-        if new := {chunk for chunk in chunks if chunk not in self.known}:
+        if new := set(chunks).difference(self.known):
             self.learn(list(new))
         return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), dtype=np.int32)
 
