@@ -46,7 +46,7 @@ def test_month_files_load_once_across_restarts(spark):
     run_month_file_loader(spark, src, wh_root, ckpt)
     for i, m in enumerate(months[2:], start=2):
         _deliver(spark, trips.where(F.col(MONTH) == m), src, f"{m}.parquet", i)
-    _deliver(spark, trips.where(F.col(MONTH) == months[1]), src, f"again-{months[1]}.parquet", 10)
+    _deliver(spark, trips.where(F.col(MONTH) == months[1]), f"{src}/again", f"{months[1]}.parquet", 10)
     wh = run_month_file_loader(spark, src, wh_root, ckpt)
     assert wh.finished_months() == months
     expected = loads.bulk_warehouse(spark, trips.where(F.col(MONTH).isin(months))).fact()
