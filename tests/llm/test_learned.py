@@ -52,7 +52,9 @@ def test_neighbours_equal_brute_force(spark):
     vectors = [rng.normal(size=24).tolist() for _ in range(400)] + [[0.0] * 24, None, [1.0] * 3, [math.nan] * 24]
     vectors += [vectors[7]] * 6
     table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
-    found = nearest(table, table.where("vec_id % 50 = 0 OR vec_id > 398")).collect()
+    asked = table.where("vec_id % 50 = 0 OR vec_id > 398")
+    found = nearest(table, asked.union(asked)).collect()
+    assert len(found) == len({(r.query_id, r["rank"]) for r in found}) == len({(r.query_id, r.vec_id) for r in found})
     usable = {r.vec_id: np.array(r.embedding) for r in table.collect() if r.vec_id < 400 or r.vec_id > 403}
     for q in {r.query_id for r in found}:
         near = {v: float(x @ usable[q] / np.linalg.norm(x) / np.linalg.norm(usable[q])) for v, x in usable.items() if v != q}

@@ -1,14 +1,17 @@
 """Nearest neighbours by cosine, found with one-bit codes and checked on the vectors themselves.
 
 Vectors are turned by a random rotation, of which only the signs are kept.  The
-signs and one correction per vector give an unbiased estimate of its inner
-product with any query, with a known error.  Only vectors whose estimate could
-still reach the best ones are compared exactly.
+packed signs and one correction per vector give an unbiased estimate of its inner
+product with any query, with a known error.  A query keeps a few bits of each
+rotated component, so that the estimate takes nothing but bits that both have and
+their number.  Only vectors whose estimate could still reach the best ones are
+compared exactly.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -21,13 +24,16 @@ from tripstar.llm.package import ship
 NEIGHBOURS = 5
 #: Bits of a code per dimension of the vectors.
 BITS_PER_DIMENSION = 4
+#: Bits kept of each rotated component of a query.
+QUERY_BITS = 4
 #: Width of the error bounds in standard errors.
 BOUND = 3.5
 #: Vectors in a block: at most so many, and at least so many where there are few vectors.
 BLOCK_ROWS = 50_000
 LEAST_BLOCK_ROWS = 2_000
-#: Estimates held in memory at a time.
-_CELLS = 4_000_000
+#: Estimates held in memory at a time, and vectors compared exactly at a time.
+_CELLS = 500_000
+_PAIRS = 60_000
 
 
 @lru_cache(maxsize=2)
@@ -37,11 +43,49 @@ def rotation(dimension: int) -> np.ndarray:
     return np.linalg.qr(noise)[0]
 
 
+def _packed(bits: np.ndarray) -> np.ndarray:
+    """Rows of bits as columns of 64-bit words."""
+    packed = np.packbits(bits, axis=1)
+    packed = np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8)))
+    return np.ascontiguousarray(packed.view(np.uint64).T)
+
+
 def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Packed signs of the rotated unit vectors, and the inner product of each with its own code."""
     turned = vectors @ rotation(vectors.shape[1]).T
-    own = np.abs(turned).sum(axis=1) / math.sqrt(turned.shape[1])
-    return np.packbits(turned > 0, axis=1), own
+    return _packed(turned > 0), np.abs(turned).sum(axis=1) / math.sqrt(turned.shape[1])
+
+
+@dataclass
+class Queries:
+    """Rotated unit vectors in even steps from their lowest component: lowest + step * level."""
+
+    planes: list[np.ndarray]
+    lowest: np.ndarray
+    step: np.ndarray
+    total: np.ndarray
+    rounding: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: np.ndarray) -> Queries:
+        turned = vectors @ rotation(vectors.shape[1]).T
+        lowest = turned.min(axis=1, keepdims=True)
+        step = np.maximum(np.ptp(turned, axis=1, keepdims=True), 1e-9) / (2**QUERY_BITS - 1)
+        level = np.rint((turned - lowest) / step).astype(np.uint8)
+        rounded = lowest + step * level
+        planes = [_packed(level >> k & 1) for k in range(QUERY_BITS)]
+        return cls(planes, lowest, step, rounded.sum(axis=1, keepdims=True), np.linalg.norm(turned - rounded, axis=1, keepdims=True))
+
+    def estimates(self, some: slice, codes: np.ndarray, own: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Estimated inner products of some queries with all coded vectors, and how far off they may be."""
+        levels = np.zeros((len(self.step[some]), codes.shape[1]), dtype=np.int32)
+        for k, plane in enumerate(self.planes):
+            for query_word, word in zip(plane[:, some], codes):
+                levels += np.bitwise_count(query_word[:, None] & word).astype(np.int32) << k
+        n_set = np.bitwise_count(codes).sum(axis=0, dtype=np.int64)
+        with_code = 2 * (self.lowest[some] * n_set + self.step[some] * levels) - self.total[some]
+        error = BOUND * (np.sqrt(np.maximum(1 - own**2, 0)) + self.rounding[some]) / own / math.sqrt(width - 1)
+        return with_code / (math.sqrt(width) * own), error
 
 
 def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -53,24 +97,23 @@ def search_block(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query, neighbour and cosine of the k nearest vectors of one block to each query."""
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    codes, own = encode(unit)
-    bits = codes.shape[1] * 8
-    signs = (np.unpackbits(codes, axis=1)[:, : vectors.shape[1] * BITS_PER_DIMENSION].astype(np.float32) * 2 - 1).T
-    width = signs.shape[0]
-    error = BOUND * np.sqrt(np.maximum(1 - own**2, 0)) / own / math.sqrt(min(width, bits) - 1)
-    turned = (queries / np.linalg.norm(queries, axis=1, keepdims=True)) @ rotation(queries.shape[1]).T
+    codes, own = encode(vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    asked = Queries.of(queries / np.linalg.norm(queries, axis=1, keepdims=True))
     found = []
     step = max(1, _CELLS // len(ids))
     for at in range(0, len(queries), step):
-        estimate = turned[at : at + step].astype(np.float32) @ signs / (math.sqrt(width) * own)
+        estimate, error = asked.estimates(slice(at, at + step), codes, own, vectors.shape[1] * BITS_PER_DIMENSION)
         estimate[query_ids[at : at + step, None] == ids] = -np.inf
         reach = np.full(len(estimate), -np.inf)
         if len(ids) > k:
-            reach = np.partition(estimate - error, len(ids) - k, axis=1)[:, len(ids) - k]
+            # The true cosines of the k vectors that look nearest show what the others have to reach.
+            ahead = np.argpartition(estimate, len(ids) - k, axis=1)[:, len(ids) - k :]
+            rows = np.repeat(np.arange(len(estimate)), k)
+            true = np.where(ids[ahead] == query_ids[at + rows].reshape(-1, k), -np.inf, _cosines(queries[at + rows], vectors[ahead.ravel()]).reshape(-1, k))
+            reach = true.min(axis=1) - 1e-9
         q, v = np.nonzero((estimate + error >= reach[:, None]) & (estimate > -np.inf))
-        for part in range(0, len(q), _CELLS // 64):
-            qs, vs = q[part : part + _CELLS // 64] + at, v[part : part + _CELLS // 64]
+        for part in range(0, len(q), _PAIRS):
+            qs, vs = q[part : part + _PAIRS] + at, v[part : part + _PAIRS]
             found.append((qs, ids[vs], _cosines(queries[qs], vectors[vs])))
     q, v, score = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, dtype=np.int64),) * 3
     order = np.lexsort((v, -score, q))
@@ -92,7 +135,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     Returns query_id, rank (from 1), vec_id and score, the cosine in double
     precision; ties go to the smaller vec_id.  A query never finds its own
     vec_id.  Vectors that are null, zero, not finite or of another length than
-    most take no part.  An empty table gives no rows.
+    most take no part.  An empty table gives no rows.  Repeated rows of ``vectors``
+    count each; of queries that share a vec_id, the one with the smallest vector counts.
 
     Vectors and queries are dealt into blocks of bounded size, and every block
     of queries meets every block of vectors.
@@ -108,6 +152,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> Data
     sizes = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").limit(1).collect()
     length, total = sizes[0] if sizes else (0, 0)
     rows, asked = (x.where(F.size("embedding") == length) for x in (rows, asked))
+    asked = asked.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     n_blocks = max(1, math.ceil(total / min(BLOCK_ROWS, max(LEAST_BLOCK_ROWS, total // (2 * partitions)))))
     n_query_blocks = max(1, math.ceil(asked.count() / BLOCK_ROWS))
