@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm.measures import measure
+from tripstar.llm.measures import LINE_FEATURES, measure
 from tripstar.llm.package import ship
 from tripstar.llm.samples import document_part, draw, labelled_sample
 from tripstar.llm.text import as_bytes
@@ -18,6 +18,8 @@ from tripstar.llm.text import as_bytes
 TRAINING_DOCS = 10_000
 HIDDEN = 16
 STEPS = 1_500
+#: Steps for the ranking that only serves to estimate the share of good documents.
+PRIOR_STEPS = 500
 
 
 @dataclass
@@ -72,6 +74,28 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return model
 
 
+def share_above(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good documents among unlabelled ones, from the scores of both.
+
+    Above any limit, unlabelled documents are at least as frequent as the good ones among them.  So the
+    share of unlabelled documents above it, by that of good ones, bounds the share sought, and comes
+    closest where few poor documents score as high.  The limit chosen has the least such ratio, with an
+    allowance for chance where few documents lie above it.
+    """
+    limits = np.sort(positive)
+    good = np.arange(len(limits), 0, -1) / len(limits)
+    found = 1 - np.searchsorted(np.sort(unlabelled), limits) / len(unlabelled)
+    chance = np.sqrt(np.log(40) / 2 / len(positive)) + np.sqrt(np.log(40) / 2 / len(unlabelled))
+    best = np.argmin((found + chance) / good)
+    return float(min(1.0, found[best] / good[best]))
+
+
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good documents among unlabelled ones; one half of both ranks the other."""
+    ranking = fit(positive[::2], unlabelled[::2], 0.5, PRIOR_STEPS)
+    return share_above(ranking.logits(positive[1::2]), ranking.logits(unlabelled[1::2]))
+
+
 def _measured(docs: DataFrame) -> np.ndarray:
     """The measures of a bounded number of documents."""
 
@@ -83,23 +107,26 @@ def _measured(docs: DataFrame) -> np.ndarray:
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     rows = rows.mapInArrow(extract, "doc_id long, measures binary").toPandas()
     rows = rows.sort_values(["doc_id", "measures"])
-    return np.frombuffer(b"".join(rows["measures"]), dtype=np.float64).reshape(max(1, len(rows)), -1)
+    return np.frombuffer(b"".join(rows["measures"]), dtype=np.float64).reshape(len(rows), len(LINE_FEATURES) + 1)
 
 
 def train(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCS) -> QualityModel:
     """Learn from about ``size`` documents labelled good and as many drawn from all of ``docs``.
 
-    The share of good documents, which the risk needs, is estimated from the labels.
+    Labels of poor documents take no part: the share of good documents, which the risk needs, is
+    estimated from the same two samples.  With fewer than two good documents there is nothing to learn
+    from, and the model gives every text with a word 0.5.
     """
     ship(docs.sparkSession)
-    known = labels.where(F.col("quality").isNotNull())
-    prior = known.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    if prior is None:
-        raise ValueError("no document has a quality label")
-    positive = _measured(labelled_sample(docs, known.where("quality = 1"), "quality", size))
+    positive = _measured(labelled_sample(docs, labels.where("quality = 1"), "quality", size))
+    if len(positive) < 2:
+        width = len(LINE_FEATURES) + 1
+        return QualityModel(np.zeros(width), np.ones(width), [np.zeros((width, HIDDEN)), np.zeros(HIDDEN), np.zeros(HIDDEN), np.zeros(1)])
     everything = docs.where(F.col("text").isNotNull())
     unlabelled = _measured(everything.where(draw(9, "doc_id") < size / max(size, everything.count())))
-    return fit(positive, unlabelled, prior)
+    order = np.random.default_rng(6)
+    positive, unlabelled = order.permutation(positive), order.permutation(unlabelled)
+    return fit(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
