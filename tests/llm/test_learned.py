@@ -90,19 +90,39 @@ def test_large_language_models_keep_every_run(spark):
 
 
 @pytest.mark.parametrize(
-    ("job", "verdict", "label", "least"),
+    ("job", "score", "verdict", "label", "least"),
     [
-        (toxicity.scored_toxicity, "predicted", "toxic", 0.9),
-        (quality.scored_quality, "predicted", "quality", 0.9),
-        (rules.judged_documents, "kept", "quality", 0.85),
+        (toxicity.scored_toxicity, "score", "predicted", "toxic", 0.9),
+        (quality.scored_quality, "score", "predicted", "quality", 0.9),
+        (rules.judged_documents, "content_share", "kept", "quality", 0.85),
     ],
 )
-def test_labels_of_documents(spark, job, verdict, label, least):
+def test_labels_of_documents(spark, job, score, verdict, label, least):
+    """Most verdicts are right, and documents of one label score above those of the other."""
     data = folder("sf0.01")
-    scored = job(spark, data).join(spark.read.parquet(f"{data}/labels.parquet"), "doc_id")
+    scored = job(spark, data).join(spark.read.parquet(f"{data}/labels.parquet"), "doc_id").where(f"{label} IS NOT NULL")
     if "held_out" in scored.columns:
         scored = scored.where("held_out")
-    assert scored.agg(F.avg((F.col(verdict).cast("int") == F.col(label)).cast("int"))).first()[0] >= least
+    found = scored.select(score, F.col(verdict).cast("int"), F.col(label).cast("int")).collect()
+    assert np.mean([said == true for _, said, true in found]) >= least
+    high, low = (np.array([value for value, _, true in found if true == side]) for side in (1, 0))
+    assert ((high[:, None] > low).mean() + (high[:, None] == low).mean() / 2) >= 0.85
+
+
+def test_share_of_good_documents_among_unlabelled_ones():
+    rng = np.random.default_rng(3)
+    for share in (0.1, 0.5, 0.9):
+        good, poor = rng.normal(2, 1, int(20_000 * share)), rng.normal(-2, 1, int(20_000 * (1 - share)))
+        assert quality.share_above(rng.normal(2, 1, 5_000), np.concatenate([good, poor])) == pytest.approx(share, abs=0.05)
+    assert quality.share_above(np.ones(10), np.ones(20)) == 1
+
+
+def test_quality_without_good_documents(spark, docs, no_docs):
+    labels = spark.createDataFrame([(0, 0), (3, None)], "doc_id long, quality int")
+    for known in (docs, no_docs):
+        model = quality.train(known, labels)
+        for row in quality.score_quality(known, model).collect():
+            assert row.score == (0.5 if (row.text or "").encode().split() else 0)
 
 
 def test_rules_count_words_lines_and_repeats(docs, rows):
