@@ -6,6 +6,7 @@ import base64
 import math
 import os
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -126,7 +127,7 @@ def test_quality_without_good_documents(spark, docs, no_docs):
 
 
 def test_rules_count_words_lines_and_repeats(docs, rows):
-    labeller = rules.LineLabeller(np.zeros((11, 2)), np.zeros((2, 2)))
+    labeller = rules.LineLabeller(np.zeros((11, 2)), np.zeros((2, 2)), np.zeros(1 << rules.WORD_BITS))
     for row in rules.apply_rules(docs, labeller).collect():
         text = row.text or ""
         words = text.encode().split()
@@ -136,3 +137,31 @@ def test_rules_count_words_lines_and_repeats(docs, rows):
         expected = (len(words), sum(len(w.decode()) for w in words), sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(repeated))
         assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == expected
         assert row.kept == (len(words) >= 50 and 100 * len(repeated) <= 50 * len(words))
+
+
+def test_labels_are_those_of_the_best_sequence():
+    rng = np.random.default_rng(5)
+    for length in range(1, 8):
+        scores, after = rng.normal(size=(length, 2)), rng.normal(size=(2, 2))
+        found = rules.LineLabeller(np.zeros((11, 2)), after, np.zeros(1)).decode(scores)
+        worth = {s: sum(scores[k, x] for k, x in enumerate(s)) + sum(after[p] for p in zip(s, s[1:])) for s in product((0, 1), repeat=length)}
+        assert tuple(found) == max(worth, key=worth.get)
+
+
+def test_footers_in_good_documents_are_boilerplate(spark):
+    """Made-up prose with a footer that many documents share; copies of one document keep their own lines."""
+    rng = np.random.default_rng(8)
+    vocabulary = ["".join(rng.choice(list("abcdeiorstu"), 6)) for _ in range(800)]
+    footer = ["All rights belong to the Harbour Gazette and its partners.", "Write to the editors of the Harbour Gazette for reprints."]
+
+    def prose():
+        return [" ".join(rng.choice(vocabulary, 12)).capitalize() + "." for _ in range(8)]
+
+    copied = prose()
+    texts = [[*prose(), *footer] if k % 3 else prose() for k in range(300)] + [copied] * 60
+    texts += [[" ".join(f"{w}$$$" for w in rng.choice(vocabulary, 12)) for _ in range(8)] for _ in range(60)]
+    docs = spark.createDataFrame([(k, "\n".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    model = rules.train(docs, spark.createDataFrame([(k, int(k < 360)) for k in range(0, 420, 2)], "doc_id long, quality int"))
+    for row in rules.apply_rules(docs.where("doc_id % 2 = 1"), model).collect():
+        lines = range(8) if row.doc_id >= 360 else (8, 9) if row.doc_id < 300 and row.doc_id % 3 else ()
+        assert row.boilerplate == list(lines) and row.kept == (row.doc_id < 360)

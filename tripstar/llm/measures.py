@@ -46,7 +46,7 @@ LINE_FEATURES = (
 
 @dataclass
 class Measures:
-    """Counts over a whole text, and a row of features and a word count for each line that has a word."""
+    """Counts over a whole text, the hash of each word, and the features, word count and number of each line with a word."""
 
     n_words: int
     word_chars: int
@@ -55,6 +55,8 @@ class Measures:
     n_repeat_words: int
     lines: np.ndarray
     line_words: np.ndarray
+    line_numbers: np.ndarray
+    words: np.ndarray
 
     def document(self) -> np.ndarray:
         """The line features averaged over the words, with the length of the text."""
@@ -69,14 +71,16 @@ def measure(data: np.ndarray) -> Measures:
     starts, ends = word_spans(data)
     n_words = len(starts)
     if not n_words:
-        return Measures(0, 0, 0, 0, 0, np.empty((0, len(LINE_FEATURES))), np.empty(0, dtype=np.int64))
+        none = np.empty(0, dtype=np.int64)
+        return Measures(0, 0, 0, 0, 0, np.empty((0, len(LINE_FEATURES))), none, none, none.astype(np.uint64))
     breaks = np.flatnonzero(data == 10)
     line_start = np.concatenate([[0], breaks + 1])
     line_end = np.concatenate([breaks, [len(data)]])
     sums = np.zeros((len(data) + 1, _CLASSES.shape[1]), dtype=np.int32)
     np.cumsum(_CLASSES[data], axis=0, out=sums[1:])
 
-    trigrams = window_hashes(word_hashes(data), 3)
+    hashes = word_hashes(data)
+    trigrams = window_hashes(hashes, 3)
     _, index, times = np.unique(trigrams, return_inverse=True, return_counts=True)
     repeated = covered_by(times[index] > 1, 3, n_words) if len(trigrams) else np.zeros(n_words, dtype=bool)
 
@@ -111,6 +115,5 @@ def measure(data: np.ndarray) -> Measures:
         ]
     )
     total = sums[-1]
-    return Measures(
-        n_words, int(total[_CHARACTER]), int(total[_SYMBOL]), int(earlier.sum()), int(repeated.sum()), lines, words[full]
-    )
+    counted = int(total[_CHARACTER]), int(total[_SYMBOL]), int(earlier.sum()), int(repeated.sum())
+    return Measures(n_words, *counted, lines, words[full], full, hashes)

@@ -10,39 +10,55 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripstar.llm.measures import LINE_FEATURES, measure
+from tripstar.llm.lines import MIN_CHARS, MIN_DOCS, line_key
+from tripstar.llm.measures import LINE_FEATURES, Measures, measure
 from tripstar.llm.package import ship
 from tripstar.llm.samples import labelled_sample
 from tripstar.llm.text import as_bytes
 
 CONTENT, BOILERPLATE = 0, 1
 TRAINING_DOCS = 4_000
-#: Lines that one training sequence holds; longer documents give several.
+#: Lines that one training sequence holds; longer documents give several, each beginning with the last line before it.
 SEQUENCE = 32
+#: Words are hashed to 2 to this power features.
+WORD_BITS = 14
 MIN_CONTENT = 0.5
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 
+def word_features(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.uint16)
+
+
 @dataclass
 class LineLabeller:
-    """Scores of the two labels for each line feature, and of each label after another."""
+    """Scores of the two labels for each line feature, of boilerplate for each word, and of each label after another."""
 
     weights: np.ndarray
     transitions: np.ndarray
-
-    def decode(self, lines: np.ndarray) -> np.ndarray:
-        """The likeliest sequence of labels, by Viterbi's algorithm."""
-        if not len(lines):
+    words: np.ndarray
+
+    def label(self, text: Measures) -> np.ndarray:
+        """The label of each line that has a word."""
+        scores = text.lines @ self.weights
+        of_words = self.words[word_features(text.words)]
+        if len(scores):
+            first = np.cumsum(text.line_words) - text.line_words
+            scores[:, BOILERPLATE] += np.add.reduceat(of_words, first) / np.sqrt(text.line_words)
+        return self.decode(scores)
+
+    def decode(self, scores: np.ndarray) -> np.ndarray:
+        """The likeliest sequence of labels for the scores of each line, by Viterbi's algorithm."""
+        if not len(scores):
             return np.empty(0, dtype=np.int8)
         (cc, cb), (bc, bb) = self.transitions.tolist()
-        scores = (lines @ self.weights).tolist()
-        content, boilerplate = scores[0]
+        content, boilerplate = scores[0].tolist()
         came_from = []
-        for c, b in scores[1:]:
+        for c, b in scores[1:].tolist():
             stay_c, from_b, from_c, stay_b = content + cc, boilerplate + bc, content + cb, boilerplate + bb
             came_from.append((stay_c < from_b, stay_b >= from_c))
             content, boilerplate = c + max(stay_c, from_b), b + max(stay_b, from_c)
@@ -54,86 +70,129 @@ class LineLabeller:
         return np.array(labels[::-1], dtype=np.int8)
 
 
-def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
-    top = x.max(axis=axis, keepdims=True)
-    return np.squeeze(top, axis) + np.log(np.exp(x - top).sum(axis=axis))
-
-
-def fit(features: np.ndarray, labels: np.ndarray, present: np.ndarray, steps: int = 200) -> LineLabeller:
+def fit(
+    features: np.ndarray, labels: np.ndarray, counts: np.ndarray, words: np.ndarray, steps: int = 200
+) -> LineLabeller:
     """Maximise the penalised likelihood of labelled sequences, padded to one length.
 
     ``features`` has a row of features per sequence and line, ``labels`` and
-    ``present`` one value each.
+    ``counts`` one value each: the line's label and its number of words, 0 for
+    padding.  ``words`` are the features of all words, line after line.
     """
     n, length, width = features.shape
-    weights, transitions = np.zeros((width, 2)), np.zeros((2, 2))
+    features = features.reshape(-1, width)
+    weights, transitions, of_words = np.zeros((width, 2)), np.zeros((2, 2)), np.zeros(1 << WORD_BITS)
+    present = (counts > 0).astype(float)
+    filled, per_line = counts > 0, counts[counts > 0]
+    first, scale, words = np.cumsum(per_line) - per_line, 1 / np.sqrt(per_line), words.astype(np.intp)
     truth = np.eye(2)[labels] * present[..., None]
     pairs = present[:, 1:] * present[:, :-1]
-    seen = np.einsum("ntf,ntl->fl", features, truth)
+    seen = features.T @ truth.reshape(-1, 2)
     followed = np.einsum("nta,ntb->ab", truth[:, :-1], truth[:, 1:])
-    squares = [np.zeros_like(weights), np.zeros_like(transitions)]
+    squares = [np.zeros_like(weights), np.zeros_like(transitions), np.zeros_like(of_words)]
     for _ in range(steps):
-        scores = features @ weights * present[..., None]
+        scores = (features @ weights).reshape(n, length, 2) * present[..., None]
+        if len(words):
+            scores[filled, BOILERPLATE] += np.add.reduceat(of_words[words], first) * scale
         forward, backward = np.zeros((n, length, 2)), np.zeros((n, length, 2))
         forward[:, 0] = scores[:, 0]
         for t in range(1, length):
-            moved = _log_sum(forward[:, t - 1, :, None] + transitions, 1) + scores[:, t]
+            before = forward[:, t - 1]
+            moved = np.logaddexp(before[:, :1] + transitions[0], before[:, 1:] + transitions[1]) + scores[:, t]
             forward[:, t] = np.where(present[:, t, None] > 0, moved, forward[:, t - 1])
         for t in range(length - 2, -1, -1):
-            moved = _log_sum(transitions + (scores[:, t + 1] + backward[:, t + 1])[:, None, :], 2)
+            after = scores[:, t + 1] + backward[:, t + 1]
+            moved = np.logaddexp(transitions[:, 0] + after[:, :1], transitions[:, 1] + after[:, 1:])
             backward[:, t] = np.where(present[:, t + 1, None] > 0, moved, 0)
-        total = _log_sum(forward[:, -1], 1)
+        total = np.logaddexp(*forward[:, -1].T)
         single = np.exp(forward + backward - total[:, None, None]) * present[..., None]
         joint = np.exp(
             forward[:, :-1, :, None] + transitions + (scores + backward)[:, 1:, None, :] - total[:, None, None, None]
         )
+        missed = np.repeat((truth - single)[filled, BOILERPLATE] * scale, per_line)
         gradients = (
-            (seen - np.einsum("ntf,ntl->fl", features, single)) / n - 0.002 * weights,
+            (seen - features.T @ single.reshape(-1, 2)) / n - 0.002 * weights,
             (followed - (joint * pairs[..., None, None]).sum(axis=(0, 1))) / n - 0.002 * transitions,
+            np.bincount(words, missed, len(of_words)) / n - 0.002 * of_words,
         )
-        for value, gradient, square in zip((weights, transitions), gradients, squares):
+        for value, gradient, square in zip((weights, transitions, of_words), gradients, squares):
             square += gradient**2
             value += 0.5 * gradient / np.sqrt(square + 1e-12)
-    return LineLabeller(weights, transitions)
+    return LineLabeller(weights, transitions, of_words)
+
+
+def _line_keys(text: str) -> Column:
+    """A hash of each line, 0 for short ones."""
+
+    def hashed(line: Column) -> Column:
+        return F.when(F.length(line) < MIN_CHARS, 0).otherwise(F.xxhash64(line_key(line)))
+
+    return F.transform(F.split(text, "\n"), hashed)
+
+
+def recurring_lines(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Those ``keys`` of lines that ``MIN_DOCS`` or more unlike documents hold.
+
+    Copies of a document share all their lines, boilerplate or not.  They also
+    share their least and greatest key, by which documents are told apart here.
+    A key counts if more than half of the documents that hold it are unlike.
+    """
+    lines = docs.select(_line_keys("text").alias("keys")).select(
+        F.xxhash64(F.array_min("keys"), F.array_max("keys")).alias("like"), F.explode("keys").alias("key")
+    )
+    held = lines.join(keys, "key", "left_semi").groupBy("key", "like").agg(F.count("*").alias("n"))
+    unlike = held.groupBy("key").agg(F.count("*").alias("unlike"), F.sum("n").alias("n"))
+    return unlike.where((F.col("unlike") >= MIN_DOCS) & (2 * F.col("unlike") > F.col("n"))).select("key")
 
 
 def train(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCS) -> LineLabeller:
     """Fit the labels of lines on about ``size`` documents whose ``quality`` is known.
 
-    The lines of a good document count as content and those of a poor one as
-    boilerplate.  Such labels are wrong for single lines of mixed documents,
-    which the features that all documents share even out.
+    In a good document, the lines that unlike documents share anywhere in
+    ``docs`` are boilerplate, such as footers and notices, and the rest is
+    content.  All lines of a poor document count as boilerplate.
     """
     ship(docs.sparkSession)
+    sample = labelled_sample(docs, labels, "quality", size).select(
+        F.col("text").cast("binary").alias("text"), F.col("quality").cast("int").alias("quality"), _line_keys("text").alias("keys")
+    ).persist()
+    keys = sample.select(F.explode("keys").alias("key")).where("key != 0").distinct()
+    # No more than the lines of the sample.
+    recurring = recurring_lines(docs, keys).toPandas()["key"].to_numpy(np.int64)
 
     def sequences(batches):
         for batch in batches:
-            for text, quality in zip(batch["text"].to_pylist(), batch["quality"].to_pylist()):
-                lines = measure(as_bytes(text)).lines.astype(np.float32)
-                rows = [(quality, lines[k : k + SEQUENCE].tobytes()) for k in range(0, len(lines), SEQUENCE)]
-                if rows:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([q for q, _ in rows], pa.int32()), pa.array([x for _, x in rows], pa.binary())],
-                        ["quality", "lines"],
-                    )
-
-    sample = labelled_sample(docs, labels, "quality", size).select(
-        F.col("text").cast("binary").alias("text"), F.col("quality").cast("int").alias("quality")
-    )
-    rows = sample.mapInArrow(sequences, "quality int, lines binary").toPandas()
+            rows = []
+            for text, quality, keys in zip(*(batch[c].to_pylist() for c in ("text", "quality", "keys"))):
+                m = measure(as_bytes(text))
+                again = np.isin(np.array(keys, dtype=np.int64)[m.line_numbers], recurring)
+                truth = np.where(again | (quality == 0), BOILERPLATE, CONTENT).astype(np.int8)
+                ends = np.cumsum(m.line_words)
+                for k in range(0, max(1, len(truth) - 1) if len(truth) else 0, SEQUENCE - 1):
+                    part = slice(k, k + SEQUENCE)
+                    words = word_features(m.words[ends[k] - m.line_words[k] : ends[part][-1]])
+                    found = m.lines[part].astype(np.float32), truth[part], m.line_words[part].astype(np.int32), words
+                    rows.append([x.tobytes() for x in found])
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in zip(*rows)], ["lines", "truth", "counts", "words"])
+
+    rows = sample.mapInArrow(sequences, "lines binary, truth binary, counts binary, words binary").toPandas()
+    sample.unpersist()
     width = len(LINE_FEATURES)
     features = np.zeros((max(1, len(rows)), SEQUENCE, width))
-    present = np.zeros(features.shape[:2])
-    targets = np.zeros(features.shape[:2], dtype=int)
-    for k, (quality, lines) in enumerate(zip(rows["quality"], rows["lines"])):
-        found = np.frombuffer(lines, dtype=np.float32).reshape(-1, width)
-        features[k, : len(found)], present[k, : len(found)] = found, 1
-        targets[k] = CONTENT if quality else BOILERPLATE
-    return fit(features, targets, present)
+    targets, counts = np.zeros((2, *features.shape[:2]), dtype=int)
+    for k, (lines, truth, n_words) in enumerate(zip(rows["lines"], rows["truth"], rows["counts"])):
+        n = len(truth)
+        features[k, :n] = np.frombuffer(lines, dtype=np.float32).reshape(-1, width)
+        targets[k, :n], counts[k, :n] = np.frombuffer(truth, dtype=np.int8), np.frombuffer(n_words, dtype=np.int32)
+    words = np.frombuffer(b"".join(rows["words"]), dtype=np.uint16)
+    return fit(features, targets, counts, words)
 
 
 def apply_rules(docs: DataFrame, labeller: LineLabeller, min_content: float = MIN_CONTENT) -> DataFrame:
-    """Add the measures of each text, its share of content and the verdict ``kept``.
+    """Add the measures of each text, its share of content, its boilerplate lines and the verdict ``kept``.
+
+    ``boilerplate`` has the numbers, from 0, of the lines marked as such.
 
     ``base_failed`` marks texts of under 50 words or with more than half of
     their words in repeated passages.  ``kept`` is false for those, and for texts
@@ -143,20 +202,22 @@ def apply_rules(docs: DataFrame, labeller: LineLabeller, min_content: float = MI
     """
     ship(docs.sparkSession)
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdicts = ["content_share", "boilerplate"]
 
-    @F.arrow_udf(", ".join(f"{name} long" for name in names) + ", content_share double")
+    @F.arrow_udf(", ".join(f"{name} long" for name in names) + ", content_share double, boilerplate array<int>")
     def judge(texts: pa.Array) -> pa.Array:
         found = []
         for text in texts.to_pylist():
             m = measure(as_bytes(text))
-            content = m.line_words[labeller.decode(m.lines) == CONTENT].sum() / max(1, m.n_words)
-            found.append((*(getattr(m, name) for name in names), float(content)))
-        columns = list(zip(*found)) or [()] * (len(names) + 1)
-        kinds = [pa.int64()] * len(names) + [pa.float64()]
-        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [*names, "content_share"])
+            said = labeller.label(m)
+            content = m.line_words[said == CONTENT].sum() / max(1, m.n_words)
+            found.append((*(getattr(m, name) for name in names), float(content), m.line_numbers[said == BOILERPLATE]))
+        columns = list(zip(*found)) or [()] * (len(names) + 2)
+        kinds = [pa.int64()] * len(names) + [pa.float64(), pa.list_(pa.int32())]
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], [*names, *verdicts])
 
     judged = docs.withColumn("__judged", judge(F.col("text").cast("binary")))
-    judged = judged.withColumns({name: F.col(f"__judged.{name}") for name in [*names, "content_share"]}).drop("__judged")
+    judged = judged.withColumns({name: F.col(f"__judged.{name}") for name in [*names, *verdicts]}).drop("__judged")
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
