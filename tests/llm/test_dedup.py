@@ -65,6 +65,19 @@ def test_passages_found_earlier_go(docs, rows):
     assert all(sum(s.end - s.start for s in r.removed) == r.n_removed for r in result.collect())
 
 
+def test_different_texts_under_one_doc_id(spark):
+    """Made-up rows: a line goes from the text that holds it, and no text loses words of another."""
+    shared = "a line that three documents hold"
+    texts = [(1, f"{shared}\nfirst"), (1, "another line of the same length\nsecond"), (2, f"x\n{shared}"), (3, shared)]
+    lines = drop_shared_lines(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text) for r in lines.collect()) == [(1, texts[1][1]), (1, "first"), (2, "x"), (3, shared)]
+    passage = " ".join(f"w{k}" for k in range(40))
+    texts = [(1, passage), (2, f"a b c {passage}"), (2, "short"), (2, None), (3, f"{passage} end"), (3, f"{passage} end")]
+    words = remove_repeated_passages(spark.createDataFrame(texts, "doc_id long, text string"))
+    kept = [t for _, t in texts[:4]] + ["end", "end"]
+    assert Counter((r.doc_id, r.text) for r in words.collect()) == Counter(zip((1, 2, 2, 2, 3, 3), kept))
+
+
 def _sets(rows):
     found = {}
     for doc_id, text, *_ in rows:

@@ -27,8 +27,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int
     replace columns of those names.
 
     A text whose lines all go becomes empty.  A null text stays null and
-    counts as one empty line.  Rows that repeat a doc_id are one document, and
-    rows without a doc_id keep all their lines.
+    counts as one empty line.  Rows that repeat a doc_id are one document, even
+    if their texts differ, and rows without a doc_id keep all their lines.
 
     Lines travel as two 64-bit hashes, so shuffles are far smaller than the
     texts.  Counts are combined before each shuffle, and a line that a large
@@ -36,13 +36,13 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int
     partitions Spark splits.
     """
     lines = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line")
+        "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("pos", "line")
     )
     keys = (
         lines.where(F.length("line") >= min_chars)
-        .select("doc_id", "pos", line_key(F.col("line")).alias("key"))
+        .select("doc_id", "version", "pos", line_key(F.col("line")).alias("key"))
         .where(F.length("key") >= min_chars)
-        .select("doc_id", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
+        .select("doc_id", "version", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), "key").alias("h2"))
     )
     shared = (
         keys.select("h1", "h2", "doc_id")
@@ -54,13 +54,13 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int
     )
     # Joined on one struct, the counts are shuffled anew, which lets Spark split the lines of a frequent key.
     dropped = (
-        keys.select("doc_id", "pos", F.struct("h1", "h2").alias("line"))
+        keys.select("doc_id", "version", "pos", F.struct("h1", "h2").alias("line"))
         .join(shared, "line")
         .where(F.col("doc_id") != F.col("keeper"))
-        .groupBy(F.col("doc_id").alias("__doc_id"))
+        .groupBy(F.col("doc_id").alias("__doc_id"), F.col("version").alias("__version"))
         .agg(F.collect_set("pos").alias("__dropped"))
     )
-    joined = docs.join(dropped, F.col("doc_id") == F.col("__doc_id"), "left")
+    joined = docs.join(dropped, (F.col("doc_id") == F.col("__doc_id")) & (F.xxhash64("text") == F.col("__version")), "left")
     split = F.split("text", "\n")
     kept = F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("__dropped")),
@@ -75,7 +75,7 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int
                 "text": F.when(F.col("__dropped").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
             }
         )
-        .drop("__doc_id", "__dropped", "__lines")
+        .drop("__doc_id", "__version", "__dropped", "__lines")
     )
 
 

@@ -108,8 +108,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     single spaces.  Added, or replaced, are ``n_words``, ``n_removed`` and
     ``removed``, the longest spans dropped as first word and word after the last.
 
-    Null texts stay null and have no words.  Rows that repeat a doc_id are one
-    document.  Rows without a doc_id keep all their words.
+    Null texts stay null and have no words.  Rows that repeat a doc_id and its
+    text are one document.  Where rows with one doc_id differ in their texts, a
+    place does not tell which text it is in, so those rows keep all their words,
+    as do rows without a doc_id.
     """
     spark = docs.sparkSession
     ship(spark)
@@ -126,8 +128,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
             ends = np.cumsum(np.frombuffer(counts, dtype=np.int32))
             for doc_id, found in zip(np.frombuffer(ids, dtype=np.int64).tolist(), np.split(np.frombuffer(places, dtype=np.int32), ends[:-1])):
                 starts.setdefault(doc_id, []).append(found)
+        rows = list(zip(texts["doc_id"].to_pylist(), texts["text"].to_pylist()))
+        text_of: dict[int, str | None] = {}
+        for doc_id, text in rows:
+            if text_of.setdefault(doc_id, text) != text:
+                starts.pop(doc_id, None)
         out, n_words, n_removed, spans = [], [], [], []
-        for doc_id, text in zip(texts["doc_id"].to_pylist(), texts["text"].to_pylist()):
+        for doc_id, text in rows:
             words = (text or "").encode().split()
             gone = np.zeros(len(words), dtype=bool)
             if doc_id in starts:
