@@ -20,8 +20,6 @@ BITS = 22
 STEM_BYTES = (4, 5, 6, 7, 8)
 TRAINING_DOCS = 15_000
 PASSES = 5
-#: Features found in fewer training documents are left out; they would learn single documents by heart.
-MIN_DOCS = 8
 
 
 def features(text: bytes | None) -> np.ndarray:
@@ -63,11 +61,13 @@ class Ftrl:
         self.n[index] = n + error**2
 
 
-def train(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCS) -> tuple[np.ndarray, np.ndarray]:
+def train(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCS, min_docs: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Features with a weight other than 0, in ascending order, and their weights.
 
     About ``size`` documents whose ``toxic`` label is known are turned into
     features where they lie; one task then learns from this bounded sample.
+    Features found in fewer than ``min_docs`` of them can be left out; by
+    default, L1 alone decides which features get a weight.
     """
     ship(docs.sparkSession)
 
@@ -84,7 +84,7 @@ def train(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCS) -> tupl
         indexes = [np.frombuffer(found, dtype=np.uint32) for _, _, found in rows]
         docs_with = np.bincount(np.concatenate([np.zeros(1, np.uint32), *indexes]), minlength=1 << BITS)
         docs_with[0] = 0
-        indexes = [np.append(index[docs_with[index] >= MIN_DOCS], np.uint32(0)) for index in indexes]
+        indexes = [np.append(index[docs_with[index] >= min_docs], np.uint32(0)) for index in indexes]
         order = np.random.default_rng(1)
         model = Ftrl()
         for _ in range(PASSES):
