@@ -136,13 +136,16 @@ def recurring_lines(docs: DataFrame, keys: DataFrame) -> DataFrame:
     Copies of a document share all their lines, boilerplate or not.  They also
     share their least and greatest key, by which documents are told apart here.
     A key counts if more than half of the documents that hold it are unlike.
+    Lines are counted before they meet ``keys``, so a very frequent one is
+    combined within each task and not gathered in one.
     """
     lines = docs.select(_line_keys("text").alias("keys")).select(
         F.xxhash64(F.array_min("keys"), F.array_max("keys")).alias("like"), F.explode("keys").alias("key")
     )
-    held = lines.join(keys, "key", "left_semi").groupBy("key", "like").agg(F.count("*").alias("n"))
+    held = lines.where("key != 0").groupBy("key", "like").agg(F.count("*").alias("n"))
     unlike = held.groupBy("key").agg(F.count("*").alias("unlike"), F.sum("n").alias("n"))
-    return unlike.where((F.col("unlike") >= MIN_DOCS) & (2 * F.col("unlike") > F.col("n"))).select("key")
+    recurring = unlike.where((F.col("unlike") >= MIN_DOCS) & (2 * F.col("unlike") > F.col("n"))).select("key")
+    return recurring.join(keys, "key", "left_semi")
 
 
 def train(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DOCS) -> LineLabeller:
