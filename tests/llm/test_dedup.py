@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 from made_up_docs import docs, no_docs, rows
 
+from tripstar.llm import similar
 from tripstar.llm.components import connected_components
 from tripstar.llm.lines import SHARED_LINES_REMOVED_SQL, drop_shared_lines, shared_lines_removed
 from tripstar.llm.passages import remove_repeated_passages
@@ -125,6 +126,17 @@ def test_links_hold_when_an_unlike_document_has_their_keys(spark):
     assert found == {d: d - (d % 3 == 2) for d in range(1800)}
 
 
+def test_copies_in_all_partitions_are_compared_once(spark, monkeypatch):
+    """Made-up texts, each of which every partition holds: only the first document of each is compared."""
+    compared, meetings = [], similar.meetings
+    monkeypatch.setattr(similar, "meetings", lambda docs, *a: compared.append(docs.count()) or meetings(docs, *a))
+    texts = [" ".join(f"w{k}x{n}" for n in range(30)) for k in range(5)]
+    rows = spark.sparkContext.parallelize([(k, texts[k % 5]) for k in range(40)], 8)
+    found = link_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k % 5 for k in range(40)}
+    assert compared == [5]
+
+
 def test_components_of_chains_and_random_graphs(spark):
     rng = np.random.default_rng(1)
     edges = [(k, k + 1) for k in range(1000, 1060)] + [(k * 7 % 61 + 2000, (k + 1) * 7 % 61 + 2000) for k in range(60)]

@@ -302,7 +302,7 @@ def link_similar(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     links.  Documents without words have no shingles and link with nothing.
     Rows without a doc_id have no component.  An empty table gives no rows.
 
-    Equal sets are reduced to their first document.  Then each document is
+    Of equal sets only the first document goes on.  Then each document is
     compared with the first of those it shares a sketch key with.  Where that
     leaves holders of one key in different components, their bit sketches are
     compared, and then the texts of all pairs whose sketches allow a link.  So no
@@ -335,15 +335,11 @@ def link_similar(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         "copies",
     )
 
-    def by_first(rows: DataFrame, column: str) -> DataFrame:
-        """Replace copies in ``column`` by the first document of their group."""
-        named = copies.select(F.col("doc_id").alias(column), "first")
-        return rows.join(named, column, "left").withColumn(column, F.coalesce("first", column)).drop("first")
-
-    common = common_shingles(known, described.count())
-    met = stored(meetings(known, common, similarity), "met")
-    pairs = by_first(by_first(met.select("a", "b").distinct(), "a"), "b").where("a != b")
-    tested = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "tested")
+    # A document with several texts may be a copy by one and the first by another.
+    spare = copies.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_anti").select("doc_id")
+    firsts = known.join(stored(spare.distinct(), "spare"), "doc_id", "left_anti")
+    met = stored(meetings(firsts, common_shingles(known, described.count()), similarity).where("a != b"), "met")
+    tested = stored(met.select("a", "b").distinct(), "tested")
     links = stored(verified(tested, known, similarity), "links")
     components = connected_components(links)
 
@@ -351,14 +347,15 @@ def link_similar(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         of = components.select(F.col("vertex").alias(column), F.col("component").alias(name))
         return rows.join(of, column, "left").withColumn(name, F.coalesce(name, column))
 
-    placed = component(component(by_first(by_first(met, "a"), "b"), "a", "ca"), "b", "cb")
+    unlinked = component(component(tested, "a", "ca"), "b", "cb").where("ca != cb").select("a", "b", F.lit(1).alias("far"))
     apart = (
-        placed.groupBy("key")
-        .agg(F.min(F.least("ca", "cb")).alias("low"), F.max(F.greatest("ca", "cb")).alias("high"), F.count("*").alias("n"))
-        .where("low < high AND n > 1")
+        met.join(stored(unlinked, "unlinked"), ["a", "b"], "left")
+        .groupBy("key")
+        .agg(F.count("far").alias("far"), F.count("*").alias("n"))
+        .where("far > 0 AND n > 1")
         .select("key")
     )
-    ties = stored(placed.join(apart, "key").select("a", "b").distinct(), "ties")
+    ties = stored(met.join(apart, "key").select("a", "b").distinct(), "ties")
     left = tested.limit(0)
     if not ties.isEmpty():
         families = connected_components(ties).select(F.col("vertex").alias("doc_id"), F.col("component").alias("family"))
@@ -370,8 +367,8 @@ def link_similar(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
         if not more.isEmpty():
             components = connected_components(links.union(more))
 
-    result = described.select("doc_id", "n_shingles", F.col("doc_id").alias("own"))
-    return component(by_first(result, "own"), "own", "component_id").select("doc_id", "n_shingles", "component_id")
+    result = described.select("doc_id", "n_shingles").join(copies, "doc_id", "left").withColumn("own", F.coalesce("first", "doc_id"))
+    return component(result, "own", "component_id").select("doc_id", "n_shingles", "component_id")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
