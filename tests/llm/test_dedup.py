@@ -137,6 +137,18 @@ def test_copies_in_all_partitions_are_compared_once(spark, monkeypatch):
     assert compared == [5]
 
 
+def test_common_shingles_are_counted_in_all_documents(spark):
+    """Of made-up texts, one in 20 holds a phrase; no document is left out of the count."""
+    phrase = "a phrase of five words"
+    rows = [(k, f"{phrase if k % 20 == 0 else k} " + " ".join(f"w{k}x{n}" for n in range(9))) for k in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("doc_id", "binary(text) text").repartition(4)
+    described = similar.describe(docs).cache()
+    counts = described.selectExpr("inline(frequent)").groupBy("shingle").sum("n").collect()
+    expected = int(similar.shingles(phrase.encode())[0])
+    assert [(r[0] % 2**64, r[1]) for r in counts] == [(expected, 200)]
+    assert similar.common_shingles(described).tolist() == [expected]
+
+
 def test_components_of_chains_and_random_graphs(spark):
     rng = np.random.default_rng(1)
     edges = [(k, k + 1) for k in range(1000, 1060)] + [(k * 7 % 61 + 2000, (k + 1) * 7 % 61 + 2000) for k in range(60)]

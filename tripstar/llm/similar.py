@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tripstar.llm import buckets
 from tripstar.llm.components import connected_components
 from tripstar.llm.package import ship
-from tripstar.llm.samples import draw
 from tripstar.llm.text import as_bytes, mix, window_hashes, word_hashes
 from tripstar.session import work_dir
 
@@ -33,10 +32,8 @@ SKETCHES = 8
 #: Documents whose sketches one task compares with as many others.
 FAMILY_BLOCK = 512
 
-#: Documents looked at for shingles that are common everywhere.
-SAMPLE_DOCS = 20_000
-#: Share of those documents from which a shingle counts as common.
-COMMON = 0.002
+#: Share of a batch of documents, and of all documents, from which a shingle counts as common.
+COMMON = 0.001
 
 
 def shingles(text: bytes | None, size: int = SHINGLE) -> np.ndarray:
@@ -113,8 +110,19 @@ def bits_apart(one: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.bitwise_count(one ^ others).sum(axis=1, dtype=np.int64)
 
 
+def frequent_shingles(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """The shingles that many of these sets hold, each with the number of sets."""
+    found, times = np.unique(np.concatenate([np.empty(0, dtype=np.uint64), *sets]), return_counts=True)
+    often = times >= max(2, COMMON * len(sets))
+    return list(zip(found[often].view(np.int64).tolist(), times[often].tolist()))
+
+
 def describe(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, 128 bits that stand for the set of shingles, and its bit sketch."""
+    """doc_id, n_shingles, 128 bits that stand for the set of shingles, and its bit sketch.
+
+    The first row of each batch also has the shingles that are frequent in the batch.
+    """
+    counts = pa.list_(pa.struct([("shingle", pa.int64()), ("n", pa.int64())]))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,11 +133,14 @@ def describe(docs: DataFrame) -> DataFrame:
                 np.array([np.bitwise_xor.reduce(mix(~s)) for s in sets], dtype=np.uint64).view(np.int64),
             ]
             sketches = pa.array([bit_sketch(s).tobytes() for s in sets], pa.binary())
+            frequent = [[{"shingle": s, "n": n} for s, n in frequent_shingles(sets)], *[None] * len(sets)]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *map(pa.array, columns), sketches], ["doc_id", "n_shingles", "h1", "h2", "sketch"]
+                [batch["doc_id"], *map(pa.array, columns), sketches, pa.array(frequent[: len(sets)], counts)],
+                ["doc_id", "n_shingles", "h1", "h2", "sketch", "frequent"],
             )
 
-    return docs.mapInArrow(summarise, "doc_id long, n_shingles long, h1 long, h2 long, sketch binary")
+    kinds = "doc_id long, n_shingles long, h1 long, h2 long, sketch binary, frequent array<struct<shingle: long, n: long>>"
+    return docs.mapInArrow(summarise, kinds)
 
 
 def close_sketches(members: DataFrame, similarity: int) -> DataFrame:
@@ -174,22 +185,14 @@ def close_sketches(members: DataFrame, similarity: int) -> DataFrame:
     return dealt.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def common_shingles(docs: DataFrame, total: int) -> np.ndarray:
-    """Sorted hashes of shingles found all over a bounded sample; they only order sketch words."""
-    sampled = min(total, SAMPLE_DOCS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(t) for t in batch["text"].to_pylist()]
-            found, times = np.unique(np.concatenate(sets), return_counts=True)
-            often = times > 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found[often].view(np.int64)), pa.array(times[often].astype(np.int64))], ["shingle", "n"]
-            )
+def common_shingles(described: DataFrame) -> np.ndarray:
+    """Sorted hashes of the shingles that are common among all documents; they only order sketch words.
 
-    sample = docs.where(draw(21, "doc_id") < sampled / max(1, total))
-    counted = sample.mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    often = counted.where(F.col("n") >= max(8, COMMON * sampled)).select("shingle").toArrow()
+    What is frequent nowhere is not common, so the counts of the batches suffice.
+    Their number is bounded by the length of a document over ``COMMON``.
+    """
+    counted = described.select(F.explode("frequent").alias("f")).groupBy("f.shingle").agg(F.sum("f.n").alias("n"))
+    often = counted.where(F.col("n") >= max(8, COMMON * described.count())).select("shingle").toArrow()
     return np.sort(often["shingle"].to_numpy().view(np.uint64))
 
 
@@ -338,7 +341,7 @@ def link_similar(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     # A document with several texts may be a copy by one and the first by another.
     spare = copies.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_anti").select("doc_id")
     firsts = known.join(stored(spare.distinct(), "spare"), "doc_id", "left_anti")
-    met = stored(meetings(firsts, common_shingles(known, described.count()), similarity).where("a != b"), "met")
+    met = stored(meetings(firsts, common_shingles(described), similarity).where("a != b"), "met")
     tested = stored(met.select("a", "b").distinct(), "tested")
     links = stored(verified(tested, known, similarity), "links")
     components = connected_components(links)
