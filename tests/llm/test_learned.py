@@ -75,6 +75,19 @@ def test_languages_of_held_out_documents(spark, docs):
         language.train(docs.where("text IS NULL"))
 
 
+def test_all_training_texts_set_the_limits_of_rejection(spark):
+    """The limits are the quantiles over every training text, to the thousandth they are rounded to."""
+    known = spark.read.parquet(f"{folder('sf0.01')}/documents.parquet").where("text IS NOT NULL AND lang IS NOT NULL")
+    model = language.train(known)
+    entropies, n = model.cross_entropies([r.text for r in known.select("text").collect()])
+    best, lowest = entropies.argmin(axis=1)[n > 0], entropies.min(axis=1)[n > 0]
+    for k in np.unique(best):
+        assert math.isclose(model.center[k], np.median(lowest[best == k]), abs_tol=0.001)
+    surprise = (lowest - model.center[best]) * np.sqrt(np.minimum(n[n > 0], 500))
+    expected = language.MARGIN * max(1.0, np.quantile(surprise, language.PASSING))
+    assert np.allclose(model.limit, expected, atol=0.002)
+
+
 def test_large_language_models_keep_every_run(spark):
     """Models too large to share give the same answers, and a language of one document stays among them."""
     known = spark.read.parquet(f"{folder('sf0.01')}/documents.parquet").select("doc_id", "text", "lang").limit(300)

@@ -20,15 +20,15 @@ from pyspark.sql import types as T
 
 from tripstar.llm.buckets import bucket_count
 from tripstar.llm.package import ship
-from tripstar.llm.samples import document_part, draw
+from tripstar.llm.samples import document_part
 from tripstar.session import work_dir
 
 ORDER = 4
 DISCOUNT = 0.75
 #: Counts of runs up to which every task gets the whole models; of larger ones it gets what its texts need.
 SHARED_RUNS = 1_500_000
-#: Training documents that set the limits of rejection.
-CALIBRATION_DOCS = 20_000
+#: Texts whose runs are held at once.
+TEXTS_AT_ONCE = 100
 #: Share of the training documents that the limits let pass, before their margin.
 PASSING = 0.999
 MARGIN = 1.5
@@ -215,7 +215,7 @@ def count_runs(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, shared_runs: int = SHARED_RUNS, calibration_docs: int = CALIBRATION_DOCS) -> CharacterModels:
+def train(docs: DataFrame, shared_runs: int = SHARED_RUNS) -> CharacterModels:
     """Models of every language in ``docs``, from all its texts with a ``lang``.
 
     Every count takes part.  The driver receives them if there are at most
@@ -233,7 +233,7 @@ def train(docs: DataFrame, shared_runs: int = SHARED_RUNS, calibration_docs: int
         path = work_dir(spark, "character-models")
         all_counts(counts, languages).write.parquet(path)
         model = CharacterModels(languages, {}, {}, {}, {}, _floor(characters), stored=spark.read.parquet(path))
-        return calibrate(model, known, calibration_docs)
+        return calibrate(model, known)
     table = counts.toArrow()
     if not table.num_rows:
         raise ValueError("no training text has a language and a letter")
@@ -241,7 +241,7 @@ def train(docs: DataFrame, shared_runs: int = SHARED_RUNS, calibration_docs: int
     model = estimate(
         list(languages), language, table["run"].to_numpy().view(np.uint64), table["n"].to_numpy()
     )
-    return calibrate(model, known, calibration_docs)
+    return calibrate(model, known)
 
 
 def with_models(
@@ -297,24 +297,34 @@ def _surprise(model: CharacterModels, entropy: np.ndarray, best: np.ndarray, n:
     return (entropy - model.center[best]) * np.sqrt(np.minimum(n, 500))
 
 
-def calibrate(model: CharacterModels, docs: DataFrame, size: int) -> CharacterModels:
-    """Set the limits of rejection from about ``size`` training documents chosen by a hash of doc_id."""
-    share = min(1.0, size / max(1, docs.count()))
+def calibrate(model: CharacterModels, docs: DataFrame) -> CharacterModels:
+    """Set the limits of rejection from the cross-entropies of all training documents.
+
+    Their quantiles are exact to a thousandth: rounded, the values are few enough to be counted.
+    """
 
     def measure(models: CharacterModels, texts: pa.Array) -> pa.Array:
-        entropies, n = models.cross_entropies(texts.to_pylist())
-        best = entropies.argmin(axis=1)
-        columns = [best.astype(np.int32), entropies[np.arange(len(n)), best], n]
+        found = []
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            entropies, n = models.cross_entropies(texts.slice(at, TEXTS_AT_ONCE).to_pylist())
+            best = entropies.argmin(axis=1)
+            found.append((best, entropies[np.arange(len(n)), best], n))
+        best, entropy, n = (np.concatenate(x) if found else np.empty(0) for x in zip(*found))
+        columns = [best.astype(np.int32), entropy, n.astype(np.int64)]
         return pa.StructArray.from_arrays([pa.array(c) for c in columns], ["best", "entropy", "n"])
 
-    sample = docs.where(draw(5, "doc_id") < share).select("doc_id", "text")
-    rows = with_models(sample, model, "text", measure, "best int, entropy double, n long").select("__found.*").toPandas()
-    rows = rows[rows["n"] > 0]
-    everywhere = rows["entropy"].median() if len(rows) else 0.0
-    by_language = rows.groupby("best")["entropy"].median()
+    spark = docs.sparkSession
+    path = work_dir(spark, "cross-entropies")
+    found = with_models(docs.select("doc_id", "text"), model, "text", measure, "best int, entropy double, n long")
+    found.select("__found.*").where("n > 0").write.parquet(path)
+    texts = spark.read.parquet(path)
+    middle = F.percentile(F.round("entropy", 3), F.lit(0.5))
+    everywhere = texts.agg(middle).first()[0] or 0.0
+    by_language = dict(texts.groupBy("best").agg(middle).collect())
     model.center = np.array([by_language.get(k, everywhere) for k in range(len(model.languages))])
-    surprise = _surprise(model, rows["entropy"].to_numpy(), rows["best"].to_numpy(), rows["n"].to_numpy())
-    usual = float(np.quantile(surprise, PASSING)) if len(rows) else 0.0
+    center = F.element_at(F.array(*(F.lit(float(c)) for c in model.center)), F.col("best") + 1)
+    surprise = (F.col("entropy") - center) * F.sqrt(F.least("n", F.lit(500)))
+    usual = texts.agg(F.percentile(F.round(surprise, 3), F.lit(PASSING))).first()[0] or 0.0
     model.limit = np.full(len(model.languages), MARGIN * max(usual, 1.0))
     return model
 
@@ -332,8 +342,8 @@ def identify(docs: DataFrame, model: CharacterModels, text: Column | str = "text
     def predict(models: CharacterModels, texts: pa.Array) -> pa.Array:
         names = np.array([*models.languages, UNKNOWN], dtype=object)
         found = []
-        for at in range(0, len(texts), 500):
-            entropies, n = models.cross_entropies(texts.slice(at, 500).to_pylist())
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            entropies, n = models.cross_entropies(texts.slice(at, TEXTS_AT_ONCE).to_pylist())
             best = entropies.argmin(axis=1)
             lowest = entropies[np.arange(len(n)), best]
             odds = np.exp(-(entropies - lowest[:, None]) * np.minimum(n, 40)[:, None])
