@@ -88,6 +88,16 @@ def test_all_training_texts_set_the_limits_of_rejection(spark):
     assert np.allclose(model.limit, expected, atol=0.002)
 
 
+def test_runs_are_counted_over_many_texts_at_once(spark, monkeypatch):
+    """Counts do not depend on how many texts are held at once."""
+    known = spark.read.parquet(f"{folder('sf0.01')}/documents.parquet").select("doc_id", "text", "lang").where("lang IS NOT NULL").limit(1200)
+    texts = [(r.lang, r.text) for r in known.coalesce(1).collect()]
+    expected = Counter((lang, int(run)) for lang, text in texts for run in language.character_runs(text))
+    rows = spark.createDataFrame([(t, x) for t, x in texts], "lang string, text string").coalesce(1)
+    found = {(r.lang, r.run % 2**64): r.n for r in language.count_runs(rows).collect()}
+    assert found == expected
+
+
 def test_large_language_models_keep_every_run(spark):
     """Models too large to share give the same answers, and a language of one document stays among them."""
     known = spark.read.parquet(f"{folder('sf0.01')}/documents.parquet").select("doc_id", "text", "lang").limit(300)

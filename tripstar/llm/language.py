@@ -202,12 +202,17 @@ def count_runs(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = batch.to_pandas()
             for lang, texts in rows.groupby("lang")["text"]:
-                index, distinct = pd.factorize(np.concatenate([character_runs(t) for t in texts]))
+                found = []
+                for at in range(0, len(texts), TEXTS_AT_ONCE):
+                    index, distinct = pd.factorize(np.concatenate([character_runs(t) for t in texts.iloc[at : at + TEXTS_AT_ONCE]]))
+                    found.append(pd.Series(np.bincount(index, minlength=len(distinct)), index=distinct.astype(np.uint64)))
+                counts = pd.concat(found)
+                counts = counts.groupby(level=0).sum() if len(found) > 1 else counts
                 yield pa.RecordBatch.from_pydict(
                     {
-                        "lang": pa.array([lang] * len(distinct), pa.string()),
-                        "run": pa.array(distinct.astype(np.uint64).view(np.int64)),
-                        "n": pa.array(np.bincount(index, minlength=len(distinct)).astype(np.int64)),
+                        "lang": pa.array([lang] * len(counts), pa.string()),
+                        "run": pa.array(counts.index.to_numpy(np.uint64).view(np.int64)),
+                        "n": pa.array(counts.to_numpy(np.int64)),
                     }
                 )
 
