@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import random
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripstar.functions.values import normalized_double
+from tripstar.model import DROPOFF, MONTH, PICKUP
+from tripstar.operators.dimensions import number_pairs
 from tripstar.operators.numbering import batch_of, number_rows, number_rows_counted
 
 SCHEMA = T.StructType([T.StructField("a", T.LongType()), T.StructField("x", T.DoubleType())])
@@ -95,3 +98,15 @@ def test_batches_have_no_empty_tail(spark):
         df = spark.range(1, n + 1).withColumn("b", batch_of(F.col("id"), F.lit(1), 3))
         batches = sorted({r["b"] for r in df.collect()})
         assert len(batches) == -(-n // 3)
+
+
+def test_pairs_of_two_months_are_numbered_in_ranges_of_their_own(spark):
+    start = dt.datetime(2024, 1, 31, 23)
+    rows = [(start + dt.timedelta(minutes=7 * k), None if k % 5 == 0 else start, f"2024-0{1 + k % 2}") for k in range(60)]
+    pairs = spark.createDataFrame(rows, f"{PICKUP} timestamp_ntz, {DROPOFF} timestamp_ntz, {MONTH} string")
+    numbered, n = number_pairs(pairs, 100, [MONTH])
+    found = [tuple(row) for row in numbered.orderBy("datetime_id").collect()]
+    expected = sorted(rows, key=lambda row: (row[2], row[0]))
+    assert n == 60 and found == [(*row, 101 + k) for k, row in enumerate(expected)]
+    ids = [[row.datetime_id for row in part] for part in numbered.rdd.glom().collect()]
+    assert all(part == sorted(part) for part in ids)
