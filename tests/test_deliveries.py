@@ -12,8 +12,9 @@ from tripstar.__main__ import main
 from tripstar.functions.calendar import trip_minutes
 from tripstar.functions.conform import conform_trip_text, parse_wallclock
 from tripstar.model import MONTH, TRIP_SCHEMA
+from tripstar.operators.numbering import staging_scope
 from tripstar.operators.reports import peak_active_trips
-from tripstar.plans.deliveries import load_deliveries, load_range, replace_month
+from tripstar.plans.deliveries import _converted, load_deliveries, load_range, replace_month
 from tripstar.plans.warehouse import Warehouse
 from tripstar.session import work_dir
 from tripstar.sources.trips import read_month_range, with_file_month
@@ -206,3 +207,14 @@ def test_trip_across_a_clock_change_keeps_its_length(spark):
 def test_largest_whole_code_converts(spark):
     row = spark.createDataFrame([_trip(1, "2024-05")], TRIP_SCHEMA).withColumn("RatecodeID", F.lit(9.1e18))
     assert_same_rows(spark_rows(conform_trip_text(row).select("RatecodeID")), [(9_100_000_000_000_000_000,)])
+
+
+def test_text_is_converted_once_for_a_load(spark):
+    text = spark.createDataFrame([("2024-01-01 00:00:00", 1.0)], "tpep_pickup_datetime string, payment_type double")
+    columns = {f.name: F.lit(None).cast("string" if "datetime" in f.name else f.dataType) for f in TRIP_SCHEMA.fields if f.name not in text.columns}
+    text = text.withColumns(columns)
+    with staging_scope(spark):
+        held = _converted(text)
+        assert held.storageLevel.useMemory
+        assert not _converted(held).where("false").storageLevel.useMemory
+    assert not held.storageLevel.useMemory

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripstar.model import MONTH, TRIP_SCHEMA
+from tripstar.operators.numbering import hold, staging_scope
 from tripstar.plans.warehouse import CORRECTED, PART, Warehouse
-from tripstar.sources.columns import stack_tables
-from tripstar.sources.trips import conformed, month_in_name, month_rows, months_of, rejected, with_file_month
+from tripstar.sources.columns import spelt_like, stack_tables
+from tripstar.sources.trips import conformed, is_drifted, month_in_name, month_rows, months_of, rejected, with_file_month
 
 #: Where rows without a month are kept, by the name of their file.
 NO_MONTH = "no_month"
@@ -36,11 +37,18 @@ class Delivered:
     status: str
 
 
+def _converted(rows: DataFrame) -> DataFrame:
+    """Rows in the model's types.  Text is converted once and held, as a load reads its rows several times."""
+    drifted = is_drifted(spelt_like(rows, TRIP_SCHEMA.names))
+    return hold(conformed(rows)) if drifted else conformed(rows)
+
+
 def load_conformed(wh: Warehouse, rows: DataFrame, month: str):
     """Load a month of raw rows, keeping those that cannot convert in the warehouse's quarantine."""
     if month not in wh.finished_months():
         wh.write_quarantine(rejected(rows), month)
-    return wh.load_month(conformed(rows), month)
+    with staging_scope(wh.spark):
+        return wh.load_month(_converted(rows), month)
 
 
 def _checksum(rows: DataFrame) -> tuple[int, str]:
@@ -81,6 +89,35 @@ def _read(wh: Warehouse, path: str) -> list[tuple[str, DataFrame]]:
     return [(month, month_rows(rows, month)) for month in months_of(rows)]
 
 
+def _load_parts(wh: Warehouse, month: str, parts: list[tuple[str, DataFrame]]) -> list[Delivered]:
+    """Load those files of a month that the warehouse does not have yet."""
+    found: list[Delivered] = []
+    loads = wh.loads_of(month)
+    listed = {load: wh.delivered_parts(load) for load in loads}
+    known = set().union(*listed.values())
+    names = {name for name, _, _ in known}
+    unlisted = [load for load, files in listed.items() if not files]
+    new = []
+    for path, rows in parts:
+        trips = _converted(rows)
+        checksum = _checksum(trips)
+        part = (_file_name(path), *checksum)
+        if part in known or (None, *checksum) in known or (unlisted and _holds(wh, rows, unlisted)):
+            found.append(Delivered(path, month, "repeated"))
+        elif part[0] in names:
+            found.append(Delivered(path, month, "changed"))
+        else:
+            known.add(part)
+            new.append((path, rows, trips, part))
+    if not new:
+        return found
+    load = f"{month}-{PART}-{len(loads)}" if loads else month
+    wh.write_delivered_parts(load, [part for *_, part in new])
+    wh.write_quarantine(stack_tables([rejected(rows) for _, rows, _, _ in new]), load)
+    wh.load_month(stack_tables([trips for _, _, trips, _ in new]), load)
+    return found + [Delivered(path, month, "loaded") for path, *_ in new]
+
+
 def load_deliveries(wh: Warehouse, paths: list[str]) -> list[Delivered]:
     """Load files in the order of their arrival, those of each month together.
 
@@ -103,29 +140,8 @@ def load_deliveries(wh: Warehouse, paths: list[str]) -> list[Delivered]:
         for month, rows in parts:
             months.setdefault(month, []).append((path, rows))
     for month, parts in months.items():
-        loads = wh.loads_of(month)
-        listed = {load: wh.delivered_parts(load) for load in loads}
-        known = set().union(*listed.values())
-        names = {name for name, _, _ in known}
-        unlisted = [load for load, files in listed.items() if not files]
-        new = []
-        for path, rows in parts:
-            checksum = _checksum(rows)
-            part = (_file_name(path), *checksum)
-            if part in known or (None, *checksum) in known or (unlisted and _holds(wh, rows, unlisted)):
-                found.append(Delivered(path, month, "repeated"))
-            elif part[0] in names:
-                found.append(Delivered(path, month, "changed"))
-            else:
-                known.add(part)
-                new.append((path, rows, part))
-        if not new:
-            continue
-        load = f"{month}-{PART}-{len(loads)}" if loads else month
-        wh.write_delivered_parts(load, [part for _, _, part in new])
-        wh.write_quarantine(stack_tables([rejected(rows) for _, rows, _ in new]), load)
-        wh.load_month(stack_tables([conformed(rows) for _, rows, _ in new]), load)
-        found += [Delivered(path, month, "loaded") for path, _, _ in new]
+        with staging_scope(wh.spark):
+            found += _load_parts(wh, month, parts)
     return found
 
 
