@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tripstar.model import TRIP_SCHEMA
 from tripstar.operators.anomalies import score_fares
 from tripstar.operators.graph import zone_pagerank
+from tripstar.operators.models import in_even_parts
 from tripstar.operators.numbering import number_rows
 from tripstar.plans import models
 from tripstar.sources.tables import trip_records
@@ -136,3 +137,10 @@ def test_predicted_trips_keep_their_ids(spark):
     fact = models.numbered_fact(spark, PATH).where(F.col("source_month").isin(models.PREDICT_MONTHS))
     assert test.count() == fact.count() > 0
     assert test.exceptAll(fact.select(test.columns)).isEmpty()
+
+
+def test_training_rows_of_one_file_are_dealt_evenly(spark):
+    rows = spark.range(1000).coalesce(1)
+    sizes = [len(part) for part in in_even_parts(rows, 100).rdd.glom().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 110
+    assert in_even_parts(rows, 1000).rdd.getNumPartitions() == 1
