@@ -5,10 +5,12 @@ from __future__ import annotations
 import base64
 import math
 import os
+import tracemalloc
 from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -188,3 +190,16 @@ def test_footers_in_good_documents_are_boilerplate(spark):
     for row in rules.apply_rules(docs.where("doc_id % 2 = 1"), model).collect():
         lines = range(8) if row.doc_id >= 360 else (8, 9) if row.doc_id < 300 and row.doc_id % 3 else ()
         assert row.boilerplate == list(lines) and row.kept == (row.doc_id < 360)
+
+
+def test_counting_runs_unpacks_few_texts_at_once():
+    texts = [f"made up text {k} " * 60 for k in range(20_000)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "de"] * 10_000, "text": texts})
+    del texts
+    language.character_runs("warm")
+    tracemalloc.start()
+    counted = {lang: sum(n) for found in language.count_batch(batch) for lang, n in [(found["lang"][0].as_py(), found["n"].to_pylist())]}
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted["en"] == sum(len(language.character_runs(t.as_py())) for t in batch["text"][::2])
+    assert peak < batch.nbytes * 0.7

@@ -151,7 +151,7 @@ def load_tokenizer(spark: SparkSession, ranks_path: str) -> Tokenizer:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec = _codec(model.value)
-        ids = [None if t is None else codec.encode(t) for t in texts.to_pylist()]
+        ids = [codec.encode(t.as_py()) if t.is_valid else None for t in texts]
         ends = np.cumsum([0, *(0 if x is None else len(x) for x in ids)], dtype=np.int32)
         values = np.concatenate([np.empty(0, dtype=np.int32), *(x for x in ids if x is not None)])
         missing = pa.array([x is None for x in ids], pa.bool_())

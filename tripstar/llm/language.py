@@ -195,26 +195,32 @@ def all_counts(counts: DataFrame, languages: list[str]) -> DataFrame:
     return reduce(DataFrame.unionAll, tables)
 
 
+def count_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """lang, run and n for the texts of a batch, of which only a few are unpacked at once."""
+    langs = batch.column("lang").to_pandas()
+    for lang, places in langs.groupby(langs).indices.items():
+        found = []
+        for at in range(0, len(places), TEXTS_AT_ONCE):
+            texts = batch.column("text").take(pa.array(places[at : at + TEXTS_AT_ONCE])).to_pylist()
+            index, distinct = pd.factorize(np.concatenate([character_runs(t) for t in texts]))
+            found.append(pd.Series(np.bincount(index, minlength=len(distinct)), index=distinct.astype(np.uint64)))
+        counts = pd.concat(found)
+        counts = counts.groupby(level=0).sum() if len(found) > 1 else counts
+        yield pa.RecordBatch.from_pydict(
+            {
+                "lang": pa.array([lang] * len(counts), pa.string()),
+                "run": pa.array(counts.index.to_numpy(np.uint64).view(np.int64)),
+                "n": pa.array(counts.to_numpy(np.int64)),
+            }
+        )
+
+
 def count_runs(docs: DataFrame) -> DataFrame:
     """lang, run and n: how often each run of four characters occurs in each language of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.to_pandas()
-            for lang, texts in rows.groupby("lang")["text"]:
-                found = []
-                for at in range(0, len(texts), TEXTS_AT_ONCE):
-                    index, distinct = pd.factorize(np.concatenate([character_runs(t) for t in texts.iloc[at : at + TEXTS_AT_ONCE]]))
-                    found.append(pd.Series(np.bincount(index, minlength=len(distinct)), index=distinct.astype(np.uint64)))
-                counts = pd.concat(found)
-                counts = counts.groupby(level=0).sum() if len(found) > 1 else counts
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "lang": pa.array([lang] * len(counts), pa.string()),
-                        "run": pa.array(counts.index.to_numpy(np.uint64).view(np.int64)),
-                        "n": pa.array(counts.to_numpy(np.int64)),
-                    }
-                )
+            yield from count_batch(batch)
 
     counted = docs.select("lang", "text").mapInArrow(count, "lang string, run long, n long")
     return counted.groupBy("lang", "run").agg(F.sum("n").alias("n"))
