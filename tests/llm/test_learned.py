@@ -73,6 +73,22 @@ def test_languages_of_held_out_documents(spark, docs):
     model = language.train(spark.read.parquet(f"{data}/documents.parquet").limit(100))
     odd = language.identify(docs.where("text IS NULL OR trim(text) = ''"), model)
     assert {(r.lang_pred, r.score, r.lang_accepted) for r in odd.collect()} == {("und", 0.0, False)}
+
+
+def test_limits_of_rejection_measure_each_text_once(spark, docs, monkeypatch):
+    known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    measured, with_models = spark.sparkContext.accumulator(0), language.with_models
+
+    def counted(rows, model, text, find, kind):
+        def find_and_count(models, texts):
+            measured.add(len(texts))
+            return find(models, texts)
+
+        return with_models(rows, model, text, find_and_count, kind)
+
+    monkeypatch.setattr(language, "with_models", counted)
+    language.train(known)
+    assert measured.value == known.count()
     with pytest.raises(ValueError):
         language.train(docs.where("text IS NULL"))
 

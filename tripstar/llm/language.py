@@ -327,8 +327,9 @@ def calibrate(model: CharacterModels, docs: DataFrame) -> CharacterModels:
     spark = docs.sparkSession
     path = work_dir(spark, "cross-entropies")
     found = with_models(docs.select("doc_id", "text"), model, "text", measure, "best int, entropy double, n long")
-    found.select("__found.*").where("n > 0").write.parquet(path)
-    texts = spark.read.parquet(path)
+    # A condition before writing would measure every text twice, in two Python processes per task.
+    found.select("__found.*").write.parquet(path)
+    texts = spark.read.parquet(path).where("n > 0")
     middle = F.percentile(F.round("entropy", 3), F.lit(0.5))
     everywhere = texts.agg(middle).first()[0] or 0.0
     by_language = dict(texts.groupBy("best").agg(middle).collect())
