@@ -16,7 +16,7 @@ from tripstar.session import work_dir
 from tripstar.sources.tables import trip_records
 from tripstar.sources.trips import months_of
 from tripstar.streaming.file_status import MANIFEST_SCHEMA, run_file_status
-from tripstar.streaming.hourly import run_hourly_pickups
+from tripstar.streaming.hourly import hourly_batch, run_hourly_pickups
 from tripstar.streaming.month_files import run_month_file_loader
 from tripstar.streaming.zone_totals import run_zone_totals
 
@@ -78,6 +78,20 @@ def test_hourly_watermark_drops_rows_at_or_before_it(spark):
     ]
 
 
+def test_hourly_batches_read_their_trips_once(spark):
+    rows = [_trip(dt.datetime(2024, 1, 5, 8, k), "2024-01") for k in range(9)]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            read.add(part.num_rows)
+            yield part
+
+    batch = spark.createDataFrame(rows, TRIP_SCHEMA).mapInArrow(count, TRIP_SCHEMA)
+    hourly_batch(spark, work_dir(spark, "test-hourly"), 48)(batch, 0)
+    assert read.value == len(rows)
+
+
 def test_zone_totals_do_not_depend_on_order(spark):
     path = data_dir("sf0.001")
     trips = trip_records(spark, path)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripstar.model import PICKUP, TRIP_SCHEMA
+from tripstar.model import MONTH, PICKUP, TRIP_SCHEMA
 from tripstar.operators.quality import in_file_window
 from tripstar.streaming.versioned import VersionedTable
 
@@ -35,10 +35,6 @@ def hour_of(ts: str) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
 
 
-def in_range_pickups(stream: DataFrame) -> DataFrame:
-    return stream.where(F.col(PICKUP).isNotNull() & in_file_window())
-
-
 def hourly_batch(spark: SparkSession, root: str, delay_hours: int):
     totals = VersionedTable(spark, f"{root}/hourly", HOURLY_SCHEMA)
     state = VersionedTable(spark, f"{root}/watermark", STATE_SCHEMA)
@@ -52,17 +48,23 @@ def hourly_batch(spark: SparkSession, root: str, delay_hours: int):
             text = watermark.strftime("%Y-%m-%d %H:%M:%S.%f")
             cutoff = F.to_timestamp_ntz(F.lit(text)) - F.expr(f"INTERVAL {delay_hours} HOURS")
             rows = batch.where(F.col(PICKUP) > cutoff)
-        counts = rows.groupBy(hour_of(PICKUP).alias("window_start")).agg(
-            F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("revenue")
+        # File windows begin and end at midnight, so they are applied to whole hours, once these are
+        # stored.  Late rows lie before the watermark: those that count also hold the latest pickup.
+        hours = (
+            rows.groupBy(hour_of(PICKUP).alias("window_start"), MONTH)
+            .agg(F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("revenue"), F.max(PICKUP).alias("latest"))
+            .persist()
         )
+        counts = hours.where(in_file_window("window_start"))
         merged = (
             totals.read(before=version)
-            .unionByName(counts)
+            .unionByName(counts.drop(MONTH, "latest"))
             .groupBy("window_start")
             .agg(F.sum("n_trips").cast("bigint").alias("n_trips"), F.sum("revenue").alias("revenue"))
         )
         totals.write(merged, version)
-        batch_max = batch.agg(F.max(PICKUP).alias("m")).first()["m"]
+        batch_max = counts.agg(F.max("latest").alias("m")).first()["m"]
+        hours.unpersist()
         new_max = max([v for v in (watermark, batch_max) if v is not None], default=None)
         state.write(spark.createDataFrame([(new_max,)], STATE_SCHEMA), version)
 
@@ -75,8 +77,7 @@ def run_hourly_pickups(
     """Process every file waiting in ``source_dir`` (one batch per file) and return the hourly totals."""
     stream = spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source_dir)
     query = (
-        in_range_pickups(stream)
-        .writeStream.foreachBatch(hourly_batch(spark, root, delay_hours))
+        stream.writeStream.foreachBatch(hourly_batch(spark, root, delay_hours))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
