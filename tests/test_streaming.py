@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tripstar.model import MONTH, TRIP_SCHEMA
 from tripstar.plans import loads
 from tripstar.session import work_dir
+from tripstar.sources import fs
 from tripstar.sources.tables import trip_records
 from tripstar.sources.trips import months_of
 from tripstar.streaming.file_status import MANIFEST_SCHEMA, run_file_status
@@ -109,6 +110,18 @@ def test_zone_totals_do_not_depend_on_order(spark):
     assert_same_rows(results[1], spark_rows(exact))
 
 
+def test_zone_totals_keep_no_state_beside_their_table(spark):
+    """Also trips without a zone stay one row when they come in several files."""
+    rows = [_trip(dt.datetime(2024, 1, day), "2024-01", float(day)) for day in (1, 2)]  # made up for the test
+    rows = [[None if name == "PULocationID" else v for name, v in zip(TRIP_SCHEMA.names, row)] for row in rows]
+    root = work_dir(spark, "test-zones")
+    for i, row in enumerate(rows):
+        _deliver(spark, spark.createDataFrame([row], TRIP_SCHEMA), f"{root}/in", f"{i}.parquet", i)
+    totals = run_zone_totals(spark, f"{root}/in", f"{root}/out", f"{root}/ckpt")
+    assert spark_rows(totals) == [(None, 2, 3.0)]
+    assert not fs.exists(spark, f"{root}/ckpt/state")
+
+
 def test_file_status_keeps_latest_attempt(spark):
     T = dt.datetime
     # Made-up download attempts: an error, a time-out, then success; and a file that never succeeds.

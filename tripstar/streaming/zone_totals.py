@@ -1,9 +1,9 @@
 """Running trip and revenue totals per pickup zone as trip files stream in.
 
-A streaming aggregation in update mode keeps the totals in Spark's state
-store (in the checkpoint, so they survive restarts); each micro-batch's
-changed zones replace their rows in a versioned result table.  The totals do
-not depend on batch boundaries or order.
+Each micro-batch is summed per zone and added to the last version of a small
+result table, which becomes the next version.  The table is the only state: it
+has one row per zone, survives restarts, and a replayed batch starts again from the
+version before it.  The totals do not depend on batch boundaries or order.
 """
 
 from __future__ import annotations
@@ -24,18 +24,20 @@ ZONE_SCHEMA = T.StructType(
 )
 
 
-def zone_totals(stream: DataFrame) -> DataFrame:
-    return stream.groupBy("PULocationID").agg(
+def zone_totals(trips: DataFrame) -> DataFrame:
+    return trips.groupBy("PULocationID").agg(
         F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("revenue")
     )
 
 
-def upsert_batch(table: VersionedTable, key: str):
+def add_batch(table: VersionedTable):
+    """A foreachBatch function that adds the trips of a micro-batch to the totals."""
+
     def run(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        stored = table.read(before=version)
-        kept = stored.join(batch.select(key), key, "left_anti")
-        table.write(kept.unionByName(batch.select(*table.schema.fieldNames())), version)
+        totals = table.read(before=version).unionByName(zone_totals(batch))
+        sums = totals.groupBy("PULocationID").agg(F.sum("n_trips").alias("n_trips"), F.sum("revenue").alias("revenue"))
+        table.write(sums.coalesce(1), version)
 
     return run
 
@@ -45,9 +47,7 @@ def run_zone_totals(spark: SparkSession, source_dir: str, root: str, checkpoint:
     table = VersionedTable(spark, f"{root}/zone_totals", ZONE_SCHEMA)
     stream = spark.readStream.schema(TRIP_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source_dir)
     query = (
-        zone_totals(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert_batch(table, "PULocationID"))
+        stream.writeStream.foreachBatch(add_batch(table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
